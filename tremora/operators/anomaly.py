@@ -12,6 +12,7 @@ and walks all trees for Arrow batches of rows in ``mapInPandas``.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremora.operators.zones import tag_known_events
+from tremora.session import ship_code
 from tremora.schemas import HISTORY_FEATURES
 
 EULER_GAMMA = 0.5772156649
@@ -52,8 +54,10 @@ def _grow(features: Sequence[str], psi: int, seed: int):
             if depth >= limit or len(idx) <= 1:
                 nodes[me] = (tree, me, -1, 0.0, -1, -1, len(idx))
                 return me
-            lo = np.nanmin(sub, axis=0) if len(idx) else None
-            hi = np.nanmax(sub, axis=0)
+            with warnings.catch_warnings():
+                warnings.simplefilter("ignore", RuntimeWarning)  # an all-missing feature has no bounds
+                lo = np.nanmin(sub, axis=0)
+                hi = np.nanmax(sub, axis=0)
             usable = np.where(np.isfinite(lo) & np.isfinite(hi) & (hi > lo))[0]
             if len(usable) == 0:
                 nodes[me] = (tree, me, -1, 0.0, -1, -1, len(idx))
@@ -106,6 +110,7 @@ def fit_isolation_forest(
         if short == 0 and have == trees:
             break
         factor *= 4.0
+    ship_code()
     schema = NODE_SCHEMA
     nodes = cand.groupBy("_tree").applyInPandas(_grow(features, psi, seed), schema)
     return nodes.toPandas(), psi
@@ -159,6 +164,7 @@ def score_isolation(nodes: pd.DataFrame, psi: int, df: DataFrame, features: Sequ
     """Add ``raw_score`` = -2^(-mean path length / c(psi)); lower is more anomalous."""
     keep = [f for f in df.schema.fields if f.name not in features]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep) + ", raw_score double"
+    ship_code()
     scored = df.select(*[f.name for f in keep], *[F.col(c).cast("double").alias(c) for c in features])
     out = scored.mapInPandas(_scorer(nodes, features, psi), schema)
     return out

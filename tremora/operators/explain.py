@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tremora.operators.classify import any_null
 from tremora.schemas import CLASSIFIER_FEATURES, MODEL_LABELS
+from tremora.session import ship_code
 from tremora.sources.models import model_path, save_model
 
 
@@ -153,12 +154,15 @@ def attribute_predictions(
     trees = leaf_table(nodes, len(features), len(labels))
     base = expected_values(trees)
     bc = spark.sparkContext.broadcast(trees)
+    ship_code()
     key_fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    schema = ", ".join(f"`{k}` {key_fields[k]}" for k in keys) + ", class string, feature string, feature_value double, shap_value double"
+    tmp_keys = [f"_key{i}" for i in range(len(keys))]
+    schema = ", ".join(f"`{t}` {key_fields[k]}" for t, k in zip(tmp_keys, keys)) + ", class string, feature string, feature_value double, shap_value double"
     complete = df.filter(~any_null(features)).select(
-        *keys, *[F.col(c).cast("double").alias(c) for c in features]
+        *[F.col(k).alias(t) for k, t in zip(keys, tmp_keys)], *[F.col(c).cast("double").alias(c) for c in features]
     )
-    return complete.mapInPandas(_explainer(bc, keys, features, labels), schema), base
+    out = complete.mapInPandas(_explainer(bc, tmp_keys, features, labels), schema)
+    return out.select(*[F.col(t).alias(k) for t, k in zip(tmp_keys, keys)], "class", "feature", "feature_value", "shap_value"), base
 
 
 def global_importance(attr: DataFrame, labels: Sequence[str] = MODEL_LABELS) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -14,13 +16,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Lineage cuts, saved models and intermediate stage tables go below it. The setting is
-    read from the session; deployments must set it to a folder every executor can reach.
+    read from the session; clusters must set it to a folder every executor can reach. Only a
+    single-machine (``local``) session without the setting gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="tremora-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
@@ -30,3 +34,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value, so tasks that run them
+    (grouped and batched pandas functions) need no installed copy on the executors."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass
