@@ -161,6 +161,8 @@ def attribute_predictions(
     complete = df.filter(~any_null(features)).select(
         *[F.col(k).alias(t) for k, t in zip(keys, tmp_keys)], *[F.col(c).cast("double").alias(c) for c in features]
     )
+    # Spread rows over all task slots: the work is per row and heavy.
+    complete = complete.repartition(max(2 * spark.sparkContext.defaultParallelism, 1))
     out = complete.mapInPandas(_explainer(bc, tmp_keys, features, labels), schema)
     return out.select(*[F.col(t).alias(k) for t, k in zip(tmp_keys, keys)], "class", "feature", "feature_value", "shap_value"), base
 

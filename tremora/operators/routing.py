@@ -5,17 +5,19 @@
 * ``weighted_hex_edges`` prices each edge by the risk of the hexagon it enters.
 * ``plan_routes`` finds least-cost paths for every request at once: a label-correcting
   search whose state ``(year, mode, start, cell) -> (cost, predecessor)`` is shared by all
-  requests with the same start. Each round relaxes the cells improved in the previous round
-  (a few hops per round), keeps the cheapest candidate per cell with a group-by, and merges it
+  requests with the same start. Each round relaxes the cells improved in the previous round,
+  keeps the cheapest candidate per cell with a group-by, and merges it
   into the state. Cells that cannot beat the best known cost to any goal of their start
   (cost plus great-circle distance, a lower bound since every edge costs at least its km)
   are dropped. The loop stops when nothing improves, and fails if a round limit is reached.
-  The state is checkpointed to the shared folder every few rounds to cut lineage. Paths are
+  Each round's state is checkpointed to the shared folder to cut lineage. Paths are
   rebuilt by walking predecessors back from each goal with a recursive query.
 """
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +28,8 @@ from tremora.operators.hexgrid import DEFAULT_GRID, ROUTING_BOX, Box, HexGrid, h
 from tremora.operators.lookups import checked_broadcast
 from tremora.session import ensure_checkpoint_dir
 
+LOG = logging.getLogger(__name__)
+
 # Cost factor of entering a cell of each risk label, per routing mode.
 RISK_FACTORS = {"safest": {"High": 20.0, "Medium": 5.0, "Low": 1.0}, "shortest": {"High": 1.0, "Medium": 1.0, "Low": 1.0}}
 MODES = ("safest", "shortest")
@@ -116,9 +120,7 @@ def route_pairs(
     risk: DataFrame,
     box: Box = ROUTING_BOX,
     grid: HexGrid = DEFAULT_GRID,
-    max_rounds: int = 2000,
-    hops_per_round: int = 3,
-    checkpoint_every: int = 3,
+    max_rounds: int = 5000,
 ) -> DataFrame:
     """Least-cost routes for distinct ``(year, mode, start, goal)`` hexagon pairs.
 
@@ -132,10 +134,13 @@ def route_pairs(
     g_lat, g_lon = _centre_cols(F.col("goal"), grid)
     goals = pairs.select("year", "mode", "start", "goal", g_lat.alias("lat"), g_lon.alias("lon")).cache()
 
-    edges = hex_edges(spark, box, grid).select(F.col("src").alias("node"), "dst", "km")
-    edges = checked_broadcast(edges.cache(), 1_000_000)
+    # The graph is fixed by the box and grid, not by the data; hash-partition it by source cell
+    # once so each round only moves the (small) frontier.
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    edges = hex_edges(spark, box, grid).select(F.col("src").alias("node"), "dst", "km").repartition(parts, "node").cache()
     years = goals.select("year").distinct()
-    risk_y = checked_broadcast(risk.join(years, "year", "left_semi").select("year", F.col("hex_cell").alias("dst"), F.col("risk_label").alias("dst_risk")).cache())
+    risk_y = risk.join(years, "year", "left_semi").select("year", F.col("hex_cell").alias("dst"), F.col("risk_label").alias("dst_risk"))
+    risk_y = checked_broadcast(risk_y.cache())
 
     state = goals.select("year", "mode", "start").distinct().select(
         "year", "mode", "start", F.col("start").alias("node"), F.lit(0.0).alias("cost"), F.lit(None).cast("string").alias("pred")
@@ -143,42 +148,46 @@ def route_pairs(
     state = state.checkpoint(eager=True)
     frontier = state
     rounds = 0
-    while frontier.limit(1).count() > 0:
+    started = time.time()
+    while True:
         if rounds >= max_rounds:
             raise RuntimeError(f"route search did not converge within {max_rounds} rounds")
         rounds += 1
-        # best known cost per goal, packed per start, for pruning
-        best = goals.join(state.select("year", "mode", "start", F.col("node").alias("goal"), F.col("cost").alias("best")), ["year", "mode", "start", "goal"], "left")
+        LOG.info("route search round %d after %.1fs", rounds, time.time() - started)
+        # Best known cost of every goal, packed per start, bounds which cells are worth expanding.
+        best = goals.join(
+            state.select("year", "mode", "start", F.col("node").alias("goal"), F.col("cost").alias("best")),
+            ["year", "mode", "start", "goal"],
+            "left",
+        )
         packed = best.groupBy("year", "mode", "start").agg(F.collect_list(F.struct("lat", "lon", "best")).alias("goals"))
-        packed = F.broadcast(packed)
-        cands = []
-        layer = frontier.select(*STATE_KEYS, "cost")
-        for _ in range(hops_per_round):
-            step = layer.join(edges, "node").join(risk_y, ["year", "dst"], "left")
-            step = step.select(
-                "year", "mode", "start", F.col("dst").alias("node"),
-                (F.col("cost") + F.col("km") * _factor(F.col("mode"), F.col("dst_risk"))).alias("cost"),
-                F.col("node").alias("pred"),
-            )
-            step = step.join(packed, ["year", "mode", "start"]).filter(_lower_bound(F.col("node"), F.col("goals"), F.col("cost"), grid)).drop("goals")
-            step = step.groupBy(*STATE_KEYS).agg(F.min(F.struct("cost", "pred")).alias("b")).select(*STATE_KEYS, "b.cost", "b.pred")
-            cands.append(step)
-            layer = step.select(*STATE_KEYS, "cost")
-        cand = cands[0]
-        for c in cands[1:]:
-            cand = cand.unionByName(c)
-        cand = cand.groupBy(*STATE_KEYS).agg(F.min(F.struct("cost", "pred")).alias("b")).select(*STATE_KEYS, "b.cost", "b.pred")
-        old = state.select(*STATE_KEYS, F.col("cost").alias("old_cost"))
-        improved = cand.join(old, STATE_KEYS, "left").filter(
-            F.col("old_cost").isNull() | (F.col("cost") < F.col("old_cost") - F.lit(1e-9) * F.greatest(F.lit(1.0), F.col("old_cost")))
-        ).drop("old_cost")
-        improved = improved.checkpoint(eager=True) if rounds % checkpoint_every == 0 else improved.cache()
-        state = state.join(improved.select(*STATE_KEYS), STATE_KEYS, "left_anti").unionByName(improved)
-        if rounds % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
-        else:
-            state = state.cache()
-        frontier = improved
+        step = frontier.select(*STATE_KEYS, "cost").join(edges, "node").join(risk_y, ["year", "dst"], "left")
+        step = step.select(
+            "year", "mode", "start", F.col("dst").alias("node"),
+            (F.col("cost") + F.col("km") * _factor(F.col("mode"), F.col("dst_risk"))).alias("cost"),
+            F.col("node").alias("pred"),
+        )
+        step = step.join(F.broadcast(packed), ["year", "mode", "start"])
+        step = step.filter(_lower_bound(F.col("node"), F.col("goals"), F.col("cost"), grid)).drop("goals")
+        cand = step.groupBy(*STATE_KEYS).agg(F.min(F.struct("cost", "pred")).alias("c"))
+        # One outer join yields both the merged state and the improved cells, so each round
+        # reads the previous state once.
+        joined = state.select(*STATE_KEYS, F.struct("cost", "pred").alias("s")).join(cand, STATE_KEYS, "full_outer")
+        better = F.col("s").isNull() | (
+            F.col("c").isNotNull()
+            & (F.col("c.cost") < F.col("s.cost") - F.lit(1e-9) * F.greatest(F.lit(1.0), F.col("s.cost")))
+        )
+        joined = joined.select(*STATE_KEYS, F.when(better, F.col("c")).otherwise(F.col("s")).alias("b"), better.alias("improved"))
+        joined = joined.select(*STATE_KEYS, "b.cost", "b.pred", "improved").cache()
+        # Written to the shared checkpoint folder every round: plans stay flat, and a lost
+        # executor costs at most one round.
+        joined_cp = joined.checkpoint(eager=True)
+        joined.unpersist()
+        state = joined_cp.drop("improved")
+        frontier = joined_cp.filter("improved").drop("improved")
+        if frontier.isEmpty():
+            break
+    LOG.info("route search converged after %d rounds, %.1fs", rounds, time.time() - started)
 
     # Rebuild paths: walk predecessors from each goal back to its start.
     view = f"route_state_{uuid.uuid4().hex}"
@@ -186,8 +195,8 @@ def route_pairs(
     state.createOrReplaceTempView(view)
     pairs.createOrReplaceTempView(gview)
     limit = int(spark.conf.get("spark.sql.cteRecursionLevelLimit", "100"))
-    if limit < max_rounds * hops_per_round + 10:
-        spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_rounds * hops_per_round + 10))
+    if limit < max_rounds + 10:
+        spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_rounds + 10))
     walk = spark.sql(
         f"""
         WITH RECURSIVE walk (year, mode, start, goal, step, cell, pred) AS (
