@@ -34,7 +34,8 @@ def _norm(v, digits):
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist"):
-        return tuple(v.tolist())
+        plain = v.tolist()
+        return tuple(plain) if isinstance(plain, list) else _norm(plain, digits)
     if isinstance(v, list):
         return tuple(v)
     return v

@@ -13,15 +13,18 @@ from tremora.sources.tables import read_quake_feed, table_path
 from tremora.streaming import ingest
 
 
-def latest_event_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per event code, with the number of versions seen."""
-    return revisions.latest_event_versions(read_quake_feed(spark, data_dir))
-
-
 def _fresh(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tremora-streams/{name}-{uuid.uuid4().hex}"
 
 
+def latest_event_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the feed into a new event table keyed by event code and return the table: one
+    current record per event with the number of versions seen. The feed's path is the batch
+    id, so running the upsert again leaves the table as it is."""
+    feed_path = table_path(data_dir, "quake_feed")
+    return revisions.upsert_events(spark, _fresh(spark, "events"), read_quake_feed(spark, data_dir), batch_id=feed_path)
+
+
 def stream_catalog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the catalog stream over the feed until all input is processed; return the table."""
     out, ckpt = _fresh(spark, "catalog"), _fresh(spark, "catalog-checkpoint")

@@ -21,12 +21,25 @@ from tremora.schemas import FEED
 from tremora.session import use_utc
 
 
+def stream_source_path(path: str) -> str:
+    """A path the streaming file source accepts for ``path``.
+
+    The file source wants a folder or a glob; a plain path to one Parquet file is refused. A
+    glob whose only match is ``path`` itself serves both a single file and a folder of files,
+    and new files landing in such a folder are picked up by later triggers.
+    """
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The feed (Parquet files under ``path``, a folder or glob) as a stream, with its schema."""
+    """The feed (Parquet files at ``path``: a file, a folder or a glob) as a stream, with its schema."""
     reader = spark.readStream.schema(FEED)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(path))
 
 
 def stream_catalog(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
