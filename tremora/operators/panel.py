@@ -57,11 +57,21 @@ def _mean(total: str, count: str):
 
 
 def densify(stats: DataFrame, first: int, last: int) -> DataFrame:
-    """Every cell with any event x every year first-2 .. last+1, empty years as zero rows."""
-    cells = stats.select("grid_lat", "grid_lon").distinct()
-    dense = cells.withColumn("year", F.explode(F.sequence(F.lit(first - 2), F.lit(last + 1))))
-    joined = dense.join(stats, ["grid_lat", "grid_lon", "year"], "left")
-    return joined.fillna(0, subset=["n", "n_mag", "n_depth"]).fillna(0.0, subset=["energy"])
+    """Every cell with any event x every year first-2 .. last+1, empty years as zero rows.
+
+    Built from the cell-year statistics alone: each cell's years are gathered into a map
+    (at most one entry per year) and the year range is exploded against it. The feed is thus
+    scanned once, and the rows come out partitioned by cell, as the panel windows need.
+    """
+    values = [c for c in stats.columns if c not in ("grid_lat", "grid_lon", "year")]
+    per_cell = stats.groupBy("grid_lat", "grid_lon").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("year"), F.struct(*values)))).alias("by_year")
+    )
+    years = F.explode(F.sequence(F.lit(first - 2), F.lit(last + 1))).alias("year")
+    dense = per_cell.select("grid_lat", "grid_lon", years, "by_year")
+    found = F.try_element_at(F.col("by_year"), F.col("year"))
+    dense = dense.select("grid_lat", "grid_lon", "year", *[found[c].alias(c) for c in values])
+    return dense.fillna(0, subset=["n", "n_mag", "n_depth"]).fillna(0.0, subset=["energy"])
 
 
 def panel_from_stats(stats: DataFrame, first: int = 2002, last: int = 2024) -> DataFrame:
