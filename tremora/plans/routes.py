@@ -41,32 +41,59 @@ def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def plan_routes_job(spark: SparkSession, data_dir: str, risk: DataFrame) -> DataFrame:
+_SEARCHES: dict[tuple, DataFrame] = {}
+
+
+def searched_routes(spark: SparkSession, data_dir: str, risk: DataFrame, risk_key: str | None = None) -> DataFrame:
+    """Routes in both modes for every distinct (year, origin, destination) among valid requests:
+    (year, origin, destination, mode, start, goal, path, cost, distance_km).
+
+    One search serves every routing report. With a ``risk_key`` naming the risk table, the
+    result is checkpointed to the shared folder once per session and data folder and reused.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, risk_key)
+    if risk_key is not None and key in _SEARCHES:
+        return _SEARCHES[key]
+    triples = valid_requests(spark, data_dir).select("year", "origin", "destination", "start_hex", "goal_hex").distinct()
+    both = triples.withColumn("mode", F.explode(F.array(*[F.lit(m) for m in rt.MODES])))
+    pairs = both.select("year", "mode", F.col("start_hex").alias("start"), F.col("goal_hex").alias("goal"))
+    routes = rt.route_pairs(spark, pairs, risk)
+    keyed = both.select("year", "origin", "destination", "mode", F.col("start_hex").alias("start"), F.col("goal_hex").alias("goal")).join(
+        routes, ["year", "mode", "start", "goal"]
+    )
+    keyed = keyed.checkpoint(eager=True)
+    if risk_key is not None:
+        _SEARCHES[key] = keyed
+    return keyed
+
+
+def planned_routes(spark: SparkSession, data_dir: str, risk: DataFrame, risk_key: str | None = None) -> DataFrame:
+    """Each valid request's route in its own mode and year."""
+    found = searched_routes(spark, data_dir, risk, risk_key)
+    reqs = valid_requests(spark, data_dir)
+    return reqs.join(found.drop("start", "goal"), ["year", "origin", "destination", "mode"], "left").select(
+        "request_id", "year", "mode", "path", "cost", "distance_km"
+    )
+
+
+def plan_routes_job(spark: SparkSession, data_dir: str, risk: DataFrame, risk_key: str | None = None) -> DataFrame:
     """Least-cost route of every valid request in its own mode and year."""
-    routes = rt.plan_routes(spark, valid_requests(spark, data_dir), risk)
-    return routes.select("request_id", "mode", "path", "cost", "distance_km")
+    return planned_routes(spark, data_dir, risk, risk_key).select("request_id", "mode", "path", "cost", "distance_km")
 
 
-def route_steps_job(spark: SparkSession, data_dir: str, risk: DataFrame) -> DataFrame:
-    routes = rt.plan_routes(spark, valid_requests(spark, data_dir), risk)
-    return rt.route_steps(routes, risk)
+def route_steps_job(spark: SparkSession, data_dir: str, risk: DataFrame, risk_key: str | None = None) -> DataFrame:
+    return rt.route_steps(planned_routes(spark, data_dir, risk, risk_key), risk)
 
 
-def route_risk_profile_job(spark: SparkSession, data_dir: str, risk: DataFrame) -> DataFrame:
-    routes = rt.plan_routes(spark, valid_requests(spark, data_dir), risk).cache()
+def route_risk_profile_job(spark: SparkSession, data_dir: str, risk: DataFrame, risk_key: str | None = None) -> DataFrame:
+    routes = planned_routes(spark, data_dir, risk, risk_key)
     steps = rt.route_steps(routes, risk)
     return rt.route_risk_profile(steps, routes)
 
 
-def compare_routes_job(spark: SparkSession, data_dir: str, risk: DataFrame) -> DataFrame:
+def compare_routes_job(spark: SparkSession, data_dir: str, risk: DataFrame, risk_key: str | None = None) -> DataFrame:
     """Both modes for every distinct (year, origin, destination) among valid requests."""
-    triples = valid_requests(spark, data_dir).select("year", "origin", "destination", "start_hex", "goal_hex").distinct()
-    both = triples.withColumn("mode", F.explode(F.array(*[F.lit(m) for m in rt.MODES])))
-    pairs = both.select("year", "mode", F.col("start_hex").alias("start"), F.col("goal_hex").alias("goal"))
-    routes = rt.route_pairs(spark, pairs, risk).cache()
-    keyed = both.select("year", "mode", "origin", "destination", F.col("start_hex").alias("start"), F.col("goal_hex").alias("goal")).join(
-        routes, ["year", "mode", "start", "goal"]
-    )
+    keyed = searched_routes(spark, data_dir, risk, risk_key)
     keys = ("year", "origin", "destination", "mode")
     steps = rt.route_steps(keyed, risk, keys=keys)
     profiles = rt.route_risk_profile(steps, keyed, keys=keys)
