@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from tremora.llm.shipping import ship_package
 from tremora.llm.tables import stored
 from tremora.llm.wordhash import NON_SPACE, hashed_words, keys, mix
 
-# Counters of the n-gram frequency sketch, which order n-grams from rare to frequent.
-COUNTERS = 1 << 18
+# Counters of the n-gram frequency sketch, which order n-grams from rare to frequent; and parts
+# in which tasks send them. More counters tell rare n-grams of a larger corpus apart.
+COUNTERS, PARTS = 1 << 22, 64
 # N-grams of the documents that one task compares; bounds its memory.
 TILE_GRAMS = 500_000
 # Columns (n-grams) and rows (documents) of one dense block of the product.
@@ -86,6 +89,33 @@ def linked_sets(sets: list[np.ndarray], percent: int, half: int = 0) -> Iterator
         yield i, j
 
 
+def gram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
+    """Counters of all n-grams of all texts, each n-gram in the counter of its hash.
+
+    Tasks' counters are added in groups of 64 tasks until one is left.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for _, grams, _ in _grams(batch["text"], width):
+                total += np.bincount((grams % COUNTERS).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+        task = np.full(PARTS, TaskContext.get().partitionId(), np.int32)
+        yield pa.record_batch({"part": np.arange(PARTS, dtype=np.int32), "task": task, "counts": pa.array([zlib.compress(x.tobytes(), 1) for x in np.split(total, PARTS)])})
+
+    def add(key: tuple[pa.Scalar, ...], some: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint32).astype(np.uint64) for x in some["counts"])
+        total = zlib.compress(np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes(), 1)
+        return pa.table({"part": some["part"][:1], "task": pa.array([key[1].as_py()], pa.int32()), "counts": pa.array([total])})
+
+    counters, tasks = texts.select("text").mapInArrow(count, "part int, task int, counts binary"), texts.rdd.getNumPartitions()
+    while tasks > 1:
+        tasks = -(-tasks // 64)
+        counters = counters.withColumn("task", F.floor(F.col("task") / 64).cast("int")).groupBy("part", "task").applyInArrow(add, "part int, task int, counts binary")
+    parts = {row.part: zlib.decompress(row.counts) for row in counters.collect()}
+    return np.frombuffer(b"".join(parts[i] for i in sorted(parts)) or bytes(4 * COUNTERS), np.uint32)
+
+
 def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
     """Link texts whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -94,8 +124,10 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
 
     1. A sketch counts n-grams over all texts, for an order from rare to frequent.
     2. Equal sets become one node. Two linked sets share one of their first n - ceil(n *
-       percent / 100) + 1 n-grams in that order, so only those are shuffled. Sets that
-       share one are joined into families, with one edge per set and n-gram, never all pairs.
+       percent / 100) + 1 n-grams in that order, so only those are shuffled. In the smaller set it
+       is one of the first n - ceil(n * 2 percent / (100 + percent)) + 1, its leading n-grams. Sets
+       that share one which leads in any of them are joined into families, with one edge per
+       set and n-gram, never all pairs.
     3. Families' texts are read again and their incidence matrix is multiplied in blocks. A large
        family is cut into tiles that meet in pairs of tasks. Each task returns one edge per
        linked set.
@@ -108,18 +140,7 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, grams, _ in _grams(batch["text"], width):
-                total += np.bincount((grams % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        some = np.flatnonzero(total)
-        yield pa.record_batch({"counter": some.astype(np.int32), "n": total[some]})
-
-    frequency = np.zeros(COUNTERS, np.int64)
-    counted = texts.select("text").mapInArrow(sketch, "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    frequency[counted.counter] = counted.n
-    frequency = documents.sparkSession.sparkContext.broadcast(frequency)
+    frequency = documents.sparkSession.sparkContext.broadcast(gram_frequencies(texts, width))
 
     def rare_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # a task sends the n-grams of equal sets once
@@ -142,11 +163,15 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
             yield pa.record_batch({"id": batch["id"], "node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int64()), "grams": pa.ListArray.from_arrays(ends, pa.array(flat))})
 
     sets = stored(texts.mapInArrow(rare_grams, f"id {id_type}, node bigint, n bigint, grams array<bigint>"))
-    rare = sets.select("node", F.explode("grams").alias("gram")).repartition("gram").dropDuplicates(["gram", "node"])
-    shared = rare.withColumn("least", F.min("node").over(Window.partitionBy("gram"))).where("node != least")
+    leading = F.col("n") - F.ceil(F.col("n") * (2 * percent) / (100 + percent)) + 1
+    rare = sets.select("node", leading.alias("leading"), F.posexplode("grams").alias("place", "gram"))
+    rare = rare.select("gram", F.when(F.col("place") < F.col("leading"), F.col("node")).alias("leader"), "node").repartition("gram").dropDuplicates(["gram", "node"])
+    shared = rare.withColumn("least", F.min("leader").over(Window.partitionBy("gram"))).where("node != least")
     families = stored(components(shared, "node", "least").withColumnRenamed("component", "family"))
 
-    wanted = sets.select("id", "node").join(families, "node").groupBy("node", "family").agg(F.min("id").alias("wanted"))
+    wanted = sets.select("id", "node", "n").join(families, "node").groupBy("node", "family").agg(F.min("id").alias("wanted"), F.first("n").alias("n"))
+    weights = stored(wanted.groupBy("family").agg(F.sum("n").alias("weight")))
+    total = weights.agg(F.sum("weight")).first()[0] or 0
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,9 +183,7 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
             yield pa.record_batch({"node": batch["node"].filter(pa.array(same)), "family": batch["family"].filter(pa.array(same)), "grams": pa.ListArray.from_arrays(ends, pa.array(flat))})
 
     members = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted"))).select("node", "family", "text")
-    members = stored(members.mapInArrow(full_sets, "node bigint, family bigint, grams array<bigint>"))
-    weights = members.groupBy("family").agg(F.sum(F.size("grams")).alias("weight"))
-    total = weights.agg(F.sum("weight")).first()[0] or 0
+    members = members.mapInArrow(full_sets, "node bigint, family bigint, grams array<bigint>")
     tiles = F.ceil(F.col("weight") / TILE_GRAMS).cast("int")
     dealt = (
         members.join(weights.select("family", tiles.alias("tiles")), "family")
