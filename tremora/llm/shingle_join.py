@@ -20,7 +20,7 @@ from tremora.llm.wordhash import NON_SPACE, hashed_words, keys, mix
 # in which tasks send them. More counters tell rare n-grams of a larger corpus apart.
 COUNTERS, PARTS = 1 << 22, 64
 # N-grams of the documents that one task compares; bounds its memory.
-TILE_GRAMS = 500_000
+TILE_GRAMS = 2_000_000
 # Columns (n-grams) and rows (documents) of one dense block of the product.
 BLOCK_COLUMNS, BLOCK_ROWS = 4096, 512
 
