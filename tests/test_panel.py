@@ -92,7 +92,7 @@ def test_jobs_match_duckdb(spark, data_root, name, job):
 
 
 def test_odd_rows_survive(spark, data_root):
-    d = str(data_root.parent / "odd") if (data_root.parent / "odd").exists() else str(data_root / "sf0.001")
+    d = str(data_root / "odd")
     panel = core.label_panel_job(spark, d)
     assert panel.count() > 0
     profile = {r.column_name: r.missing for r in core.catalog_null_profile_job(spark, d).collect()}

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,7 +117,14 @@ def fit_isolation_forest(
     return nodes.toPandas(), psi
 
 
-def _scorer(nodes: pd.DataFrame, features: Sequence[str], psi: int):
+def _scorer(nodes: Broadcast[pd.DataFrame], features: Sequence[str], psi: int):
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _score_rows(nodes.value, features, psi, batches)
+
+    return score
+
+
+def _score_rows(nodes: pd.DataFrame, features: Sequence[str], psi: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     nodes = nodes.sort_values(["tree", "node"])
     tree_ids = sorted(nodes["tree"].unique())
     per_tree = []
@@ -133,41 +141,37 @@ def _scorer(nodes: pd.DataFrame, features: Sequence[str], psi: int):
         )
     c_psi = average_path(psi)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            x = pdf[list(features)].to_numpy(dtype=np.float64)
-            total = np.zeros(len(x))
-            rows = np.arange(len(x))
-            for feat, thr, left, right, leaf_c in per_tree:
-                node = np.zeros(len(x), dtype=np.int64)
-                depth = np.zeros(len(x))
-                while True:
-                    f = feat[node]
-                    inner = f >= 0
-                    if not inner.any():
-                        break
-                    xv = x[rows, np.where(inner, f, 0)]
-                    go_left = ~(xv >= thr[node])
-                    nxt = np.where(go_left, left[node], right[node])
-                    node = np.where(inner, nxt, node)
-                    depth = depth + inner
-                total += depth + leaf_c[node]
-            mean_path = total / len(per_tree)
-            out = pdf.drop(columns=list(features)).copy()
-            out["raw_score"] = -np.power(2.0, -mean_path / c_psi) if c_psi > 0 else -np.ones(len(x))
-            yield out
-
-    return score
+    for pdf in batches:
+        x = pdf[list(features)].to_numpy(dtype=np.float64)
+        total = np.zeros(len(x))
+        rows = np.arange(len(x))
+        for feat, thr, left, right, leaf_c in per_tree:
+            node = np.zeros(len(x), dtype=np.int64)
+            depth = np.zeros(len(x))
+            while True:
+                f = feat[node]
+                inner = f >= 0
+                if not inner.any():
+                    break
+                xv = x[rows, np.where(inner, f, 0)]
+                go_left = ~(xv >= thr[node])
+                nxt = np.where(go_left, left[node], right[node])
+                node = np.where(inner, nxt, node)
+                depth = depth + inner
+            total += depth + leaf_c[node]
+        mean_path = total / len(per_tree)
+        out = pdf.drop(columns=list(features)).copy()
+        out["raw_score"] = -np.power(2.0, -mean_path / c_psi) if c_psi > 0 else -np.ones(len(x))
+        yield out
 
 
 def score_isolation(nodes: pd.DataFrame, psi: int, df: DataFrame, features: Sequence[str] = HISTORY_FEATURES) -> DataFrame:
-    """Add ``raw_score`` = -2^(-mean path length / c(psi)); lower is more anomalous."""
-    keep = [f for f in df.schema.fields if f.name not in features]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keep) + ", raw_score double"
+    """Add ``raw_score`` = -2^(-mean path length / c(psi)) to all columns; lower is more anomalous."""
+    inputs = [f"_input{i}" for i in range(len(features))]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields) + ", raw_score double"
     ship_code()
-    scored = df.select(*[f.name for f in keep], *[F.col(c).cast("double").alias(c) for c in features])
-    out = scored.mapInPandas(_scorer(nodes, features, psi), schema)
-    return out
+    scorer = _scorer(df.sparkSession.sparkContext.broadcast(nodes), inputs, psi)
+    return df.select("*", *[F.col(c).cast("double").alias(i) for c, i in zip(features, inputs)]).mapInPandas(scorer, schema)
 
 
 def flag_anomalies(scored: DataFrame, contamination: float = 0.01, raw: str = "raw_score") -> tuple[DataFrame, float]:

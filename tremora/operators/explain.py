@@ -148,8 +148,9 @@ def attribute_predictions(
     features: Sequence[str] = CLASSIFIER_FEATURES,
     labels: Sequence[str] = MODEL_LABELS,
 ) -> tuple[DataFrame, np.ndarray]:
-    """Long table (keys..., class, feature, feature_value, shap_value) for every row with no null
-    feature, and the base value per class. Base plus a row's values equals its probability."""
+    """Long table (keys..., class, feature, feature_value, shap_value) for every row, and the base
+    value per class. Base plus a row's values equals its probability. Rows with a null feature
+    have no probability, so their shap_value is null."""
     nodes = tree_nodes(spark, model)
     trees = leaf_table(nodes, len(features), len(labels))
     base = expected_values(trees)
@@ -164,6 +165,13 @@ def attribute_predictions(
     # Spread rows over all task slots: the work is per row and heavy.
     complete = complete.repartition(max(2 * spark.sparkContext.defaultParallelism, 1))
     out = complete.mapInPandas(_explainer(bc, tmp_keys, features, labels), schema)
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("feature_value")) for c in features])).alias("_value")
+    unexplained = (
+        df.filter(any_null(features))
+        .select(*[F.col(k).alias(t) for k, t in zip(keys, tmp_keys)], values)
+        .select(*tmp_keys, F.explode(F.array(*[F.lit(c) for c in labels])).alias("class"), "_value.*", F.lit(None).cast("double").alias("shap_value"))
+    )
+    out = out.unionByName(unexplained)
     return out.select(*[F.col(t).alias(k) for t, k in zip(tmp_keys, keys)], "class", "feature", "feature_value", "shap_value"), base
 
 

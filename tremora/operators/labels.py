@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremora.schemas import REPORT_LABELS
@@ -54,21 +54,14 @@ def label_panel(panel: DataFrame, thresholds: Sequence[float] | None = None) ->
 def class_distribution(labeled: DataFrame, labels: Sequence[str] = REPORT_LABELS) -> DataFrame:
     """Rows and percent of all rows per label (every label listed, zeros included)."""
     counts = labeled.groupBy("risk_label").agg(F.count("*").alias("rows"))
-    spark = labeled.sparkSession
-    names = spark.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "risk_label string, label_order int")
-    # A null label is counted in the total but has no row of its own.
-    counts = counts.unionByName(
-        labeled.agg(F.count("*").alias("total")).select(F.lit("__all__").alias("risk_label"), F.col("total").alias("rows"))
+    names = labeled.sparkSession.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "risk_label string, label_order int")
+    total = labeled.count()  # rows without a label count too
+    rows = F.coalesce("rows", F.lit(0)).cast("bigint")
+    return (
+        names.join(counts, "risk_label", "left")
+        .orderBy("label_order")
+        .select("risk_label", rows.alias("rows"), (rows * 100.0 / max(total, 1)).alias("percent"))
     )
-    total = F.max(F.when(F.col("risk_label") == "__all__", F.col("rows"))).over(Window.partitionBy())
-    with_total = counts.withColumn("total", total).filter(F.col("risk_label") != "__all__")
-    out = F.broadcast(names).join(with_total, "risk_label", "left").fillna(0, subset=["rows"])
-    return out.select(
-        "risk_label",
-        F.col("rows").cast("bigint").alias("rows"),
-        (F.lit(100.0) * F.try_divide(F.col("rows").cast("double"), F.col("total").cast("double"))).alias("percent"),
-        "label_order",
-    ).orderBy("label_order").drop("label_order")
 
 
 def class_profile(labeled: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def detect_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, psi = _memo(spark, data_dir, "isolation", lambda: ano.fit_isolation_forest(panel))
     scored = ano.score_isolation(nodes, psi, panel)
     flagged, _ = ano.flag_anomalies(scored)
-    return flagged.drop("raw_score")
+    return flagged.select(*panel.columns, "anomaly_flag", "anomaly_score")
 
 
 def tag_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
