@@ -19,6 +19,10 @@ from tremora.llm.wordhash import NON_SPACE, hashed_words, keys, mix
 # Counters of the n-gram frequency sketch, which order n-grams from rare to frequent; and parts
 # in which tasks send them. More counters tell rare n-grams of a larger corpus apart.
 COUNTERS, PARTS = 1 << 22, 64
+# N-grams of up to FEW sets give their pairs, of which those with signatures that differ in more
+# than MOST_APART of 128 bits are dropped. Sets with a similarity of 0.8 differ in about 13 bits,
+# and in more than 45 with a chance below 10^-12; unrelated large sets differ in about 64.
+FEW, MOST_APART = 6, 45
 # N-grams of the documents that one task compares; bounds its memory.
 TILE_GRAMS = 2_000_000
 # Columns (n-grams) and rows (documents) of one dense block of the product.
@@ -53,6 +57,14 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))]))[0].astype(np.int64))
 
 
+def signature(grams: np.ndarray) -> np.ndarray:
+    """128 bits as two longs: a bit of the least hash in each of 128 groups of n-grams."""
+    least = np.zeros(128, np.uint64)
+    group, first = np.unique(grams >> np.uint64(57), return_index=True)  # the hashes are sorted
+    least[group.astype(np.int64)] = mix(grams[first])
+    return np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
 def linked_sets(sets: list[np.ndarray], percent: int, half: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of sets with 100 * intersection >= percent * union.
 
@@ -145,12 +157,13 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
     def rare_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # a task sends the n-grams of equal sets once
         for batch in batches:
-            nodes, sizes, rare = [], [], []
+            nodes, sizes, rare, signs = [], [], [], []
             for grams in gram_sets(batch["text"], width):
                 node = set_hash(grams) if len(grams) else None
-                first = grams[:0]
+                first, sign = grams[:0], (None, None)
                 if len(grams) and node not in seen:
                     seen.add(node)
+                    sign = signature(grams).tolist()
                     n = len(grams) - -(-len(grams) * percent // 100) + 1
                     count = frequency.value[(grams % COUNTERS).astype(np.int64)]
                     near = np.flatnonzero(count <= np.partition(count, n - 1)[n - 1])
@@ -158,16 +171,28 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
                 nodes.append(node)
                 sizes.append(len(grams))
                 rare.append(first)
+                signs.append(sign)
             ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
             flat = np.concatenate(rare).view(np.int64) if rare else np.empty(0, np.int64)
-            yield pa.record_batch({"id": batch["id"], "node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int64()), "grams": pa.ListArray.from_arrays(ends, pa.array(flat))})
+            yield pa.record_batch({"id": batch["id"], "node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int64()), "grams": pa.ListArray.from_arrays(ends, pa.array(flat)),
+                "sign_a": pa.array([a for a, _ in signs], pa.int64()), "sign_b": pa.array([b for _, b in signs], pa.int64())})
 
-    sets = stored(texts.mapInArrow(rare_grams, f"id {id_type}, node bigint, n bigint, grams array<bigint>"))
+    sets = stored(texts.mapInArrow(rare_grams, f"id {id_type}, node bigint, n bigint, grams array<bigint>, sign_a bigint, sign_b bigint"))
     leading = F.col("n") - F.ceil(F.col("n") * (2 * percent) / (100 + percent)) + 1
     rare = sets.select("node", leading.alias("leading"), F.posexplode("grams").alias("place", "gram"))
     rare = rare.select("gram", F.when(F.col("place") < F.col("leading"), F.col("node")).alias("leader"), "node").repartition("gram").dropDuplicates(["gram", "node"])
-    shared = rare.withColumn("least", F.min("leader").over(Window.partitionBy("gram"))).where("node != least")
-    families = stored(components(shared, "node", "least").withColumnRenamed("component", "family"))
+    column = Window.partitionBy("gram")
+    shared = rare.withColumn("least", F.min("leader").over(column)).withColumn("nodes", F.count("*").over(column)).where("least is not null and nodes > 1")
+    before = F.array(*[F.lag("node", i).over(column.orderBy("node")) for i in range(1, FEW)])
+    few = shared.where(F.col("nodes") <= FEW).withColumn("before", before)
+    pairs = few.select("node", F.explode("before").alias("least")).where("least is not null").distinct()
+    signs = sets.where("sign_a is not null").select("node", "sign_a", "sign_b").dropDuplicates(["node"])
+    others = signs.toDF("least", "other_a", "other_b")
+    apart = F.bit_count(F.col("sign_a").bitwiseXOR(F.col("other_a"))) + F.bit_count(F.col("sign_b").bitwiseXOR(F.col("other_b")))
+    alike = pairs.join(signs, "node").join(others, "least").where(apart <= MOST_APART)
+    many = shared.where((F.col("nodes") > FEW) & (F.col("node") != F.col("least")))
+    near = alike.select("node", "least").unionByName(many.select("node", "least"))
+    families = stored(components(near, "node", "least").withColumnRenamed("component", "family"))
 
     wanted = sets.select("id", "node", "n").join(families, "node").groupBy("node", "family").agg(F.min("id").alias("wanted"), F.first("n").alias("n"))
     weights = stored(wanted.groupBy("family").agg(F.sum("n").alias("weight")))
