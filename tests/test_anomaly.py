@@ -26,5 +26,9 @@ def test_planted_outlier_scores_lowest(spark):
 
 
 def test_absent_label_has_share_zero(spark):
-    df = spark.createDataFrame([("Low",), ("Low",), ("High",), (None,)], "risk_label string")
-    assert [tuple(r) for r in labels.class_distribution(df).collect()] == [("Low", 2, 50.0), ("Medium", 0, 0.0), ("High", 1, 25.0)]
+    df = spark.createDataFrame([("Low", 0, 0.0), ("Low", 2, 5.0), ("High", 9, 7.0), ("High", 5, 6.0), (None, 1, None)], "risk_label string, target_count long, target_max_mag double")
+    assert {tuple(r) for r in labels.label_distribution(df).collect()} == {
+        ("Low", 2, 50.0, 0, 1.0, 2, 0.0, 2.5, 5.0),
+        ("Medium", 0, 0.0, None, None, None, None, None, None),
+        ("High", 2, 50.0, 5, 7.0, 9, 6.0, 6.5, 7.0),
+    }

@@ -178,10 +178,13 @@ def flag_anomalies(scored: DataFrame, contamination: float = 0.01, raw: str = "r
     """``anomaly_score`` = raw minus its interpolated ``contamination`` quantile over all rows;
     ``anomaly_flag`` = -1 below zero, else 1. Returns the table and the offset (kept with the model)."""
     offset = scored.agg(F.percentile(F.col(raw), F.lit(contamination)).alias("p")).first()["p"]
-    out = scored.withColumn("anomaly_score", F.col(raw) - F.lit(offset)).withColumn(
-        "anomaly_flag", F.when(F.col("anomaly_score") < 0, F.lit(-1)).otherwise(F.lit(1)).cast("int")
-    )
-    return out, offset
+    return apply_offset(scored, offset, raw), offset
+
+
+def apply_offset(scored: DataFrame, offset: float, raw: str = "raw_score") -> DataFrame:
+    """Score and flag relative to a fitted offset; a row without a raw score gets nulls."""
+    score = F.col("anomaly_score")
+    return scored.withColumn("anomaly_score", F.col(raw) - F.lit(offset)).withColumn("anomaly_flag", F.when(score < 0, -1).when(score >= 0, 1))
 
 
 def detected_anomalies(anomalies: DataFrame) -> DataFrame:

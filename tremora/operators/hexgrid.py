@@ -103,7 +103,7 @@ def bin_to_hex(df: DataFrame, lat: str = "latitude", lon: str = "longitude", gri
 
 
 def hex_geometry(cells: DataFrame, cell: str = "hex_cell", grid: HexGrid = DEFAULT_GRID) -> DataFrame:
-    """Add each cell's centre and its boundary ring of six (lat, lon) vertices."""
+    """Add each cell's centre and its ring of six (lat, lon) vertices."""
     q, r = parse_hex(F.col(cell))
     c_lat, c_lon = hex_centre(q, r, grid)
     s = grid.side_km
@@ -114,7 +114,7 @@ def hex_geometry(cells: DataFrame, cell: str = "hex_cell", grid: HexGrid = DEFAU
         ang = math.radians(60 * k - 30)
         vlat, vlon = _unproject(cx + F.lit(s * math.cos(ang)), cy + F.lit(s * math.sin(ang)), grid)
         vertices.append(F.struct(vlat.alias("lat"), vlon.alias("lon")))
-    return cells.withColumn("centre_lat", c_lat).withColumn("centre_lon", c_lon).withColumn("boundary", F.array(*vertices))
+    return cells.withColumn("centre_lat", c_lat).withColumn("centre_lon", c_lon).withColumn("ring", F.array(*vertices))
 
 
 def _axial_bounds(box: Box, grid: HexGrid) -> tuple[int, int, int, int]:

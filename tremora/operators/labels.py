@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremora.schemas import REPORT_LABELS
@@ -51,22 +51,14 @@ def label_panel(panel: DataFrame, thresholds: Sequence[float] | None = None) ->
     return add_risk_label(scored, thresholds)
 
 
-def class_distribution(labeled: DataFrame, labels: Sequence[str] = REPORT_LABELS) -> DataFrame:
-    """Rows and percent of all rows per label (every label listed, zeros included)."""
-    counts = labeled.groupBy("risk_label").agg(F.count("*").alias("rows"))
-    names = labeled.sparkSession.createDataFrame([(lab, i) for i, lab in enumerate(labels)], "risk_label string, label_order int")
-    total = labeled.count()  # rows without a label count too
-    rows = F.coalesce("rows", F.lit(0)).cast("bigint")
-    return (
-        names.join(counts, "risk_label", "left")
-        .orderBy("label_order")
-        .select("risk_label", rows.alias("rows"), (rows * 100.0 / max(total, 1)).alias("percent"))
-    )
-
-
-def class_profile(labeled: DataFrame) -> DataFrame:
-    """Min, mean, max and count of target_count and target_max_mag per label."""
-    aggs = []
-    for c in ("target_count", "target_max_mag"):
-        aggs += [F.min(c).alias(f"{c}_min"), F.avg(c).alias(f"{c}_mean"), F.max(c).alias(f"{c}_max"), F.count(c).alias(f"{c}_count")]
-    return labeled.groupBy("risk_label").agg(*aggs)
+def label_distribution(labeled: DataFrame, labels: Sequence[str] = REPORT_LABELS) -> DataFrame:
+    """Rows, percent of all labeled rows, and range and mean of next-year count and magnitude per
+    label; an absent label has 0 rows."""
+    aggs = [F.count("*").alias("rows")]
+    for column, name in (("target_count", "count"), ("target_max_mag", "mag")):
+        aggs += [F.min(column).alias(f"min_{name}"), F.avg(column).alias(f"mean_{name}"), F.max(column).alias(f"max_{name}")]
+    names = labeled.sparkSession.createDataFrame([(label,) for label in labels], "risk_label string")
+    found = names.join(labeled.groupBy("risk_label").agg(*aggs), "risk_label", "left").fillna(0, ["rows"])
+    total = F.sum("rows").over(Window.partitionBy())
+    percent = F.coalesce(F.try_divide(F.col("rows") * 100.0, total), F.lit(0.0)).alias("percent")
+    return found.select("risk_label", "rows", percent, *[f"{x}_{name}" for name in ("count", "mag") for x in ("min", "mean", "max")])

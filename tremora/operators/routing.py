@@ -194,11 +194,10 @@ def route_pairs(
     gview = f"route_goals_{uuid.uuid4().hex}"
     state.createOrReplaceTempView(view)
     pairs.createOrReplaceTempView(gview)
-    limit = int(spark.conf.get("spark.sql.cteRecursionLevelLimit", "100"))
-    if limit < max_rounds + 10:
-        spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_rounds + 10))
-    walk = spark.sql(
-        f"""
+    # All paths together may have any number of rows and as many levels as the search had rounds.
+    limits = {"spark.sql.cteRecursionLevelLimit": str(rounds + 10), "spark.sql.cteRecursionRowLimit": "-1"}
+    before = {name: spark.conf.get(name) for name in limits}
+    query = f"""
         WITH RECURSIVE walk (year, mode, start, goal, step, cell, pred) AS (
             SELECT g.year, g.mode, g.start, g.goal, 0, s.node, s.pred
             FROM {gview} g JOIN {view} s
@@ -210,7 +209,13 @@ def route_pairs(
         )
         SELECT * FROM walk
         """
-    )
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        walk = spark.sql(query).checkpoint()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
     c_lat, c_lon = _centre_cols(F.col("cell"), grid)
     walk = walk.withColumn("lat", c_lat).withColumn("lon", c_lon)
     w = Window.partitionBy("year", "mode", "start", "goal").orderBy(F.desc("step"))
@@ -277,6 +282,24 @@ def route_risk_profile(steps: DataFrame, routes: DataFrame, keys: tuple[str, ...
     return out.select(*keys, *extra, "high_cells", "medium_cells", "low_cells", "cells", "distance_km", score.cast("bigint").alias("risk_score"))
 
 
+def route_gaps(routes: DataFrame) -> DataFrame:
+    """Hops and cost of the shortest and the safest route per (year, origin, destination), and the
+    gap between the costs. Without a path the costs are infinite, and hops and gap null."""
+
+    def of(mode: str, value: F.Column) -> F.Column:
+        return F.max(F.when(F.col("mode") == mode, value))
+
+    hops, cost = (F.array_size("path") - 1).cast("int"), F.col("cost")
+    both = routes.groupBy("year", "origin", "destination").agg(
+        of("shortest", hops).alias("shortest_hops"),
+        of("safest", hops).alias("safest_hops"),
+        of("shortest", cost).alias("shortest_cost"),
+        of("safest", cost).alias("safest_cost"),
+    )
+    gap = F.round(F.col("safest_cost") - F.col("shortest_cost"), 3) + F.lit(0.0)  # no negative zero
+    return both.withColumn("cost_gap", F.when(F.col("safest_hops").isNotNull() & F.col("shortest_hops").isNotNull(), gap))
+
+
 def compare_routes(profiles: DataFrame) -> DataFrame:
     """Shortest against safest per (year, origin, destination): km, high and medium cells,
     high-risk cells avoided and whether the safest route lowers High or Medium cells."""

@@ -1,7 +1,7 @@
 """Jobs over the labeled panel: splits, weights, models, risk map, clusters, anomalies,
 attributions, zones and hexagon activity. Each takes (spark, data_dir) and returns a DataFrame.
 
-Fitted models are memoized per data folder within a session, so the jobs that share the
+Fitted models are kept per version of a folder's feed within a session, so the jobs that share the
 forest (predictions, importances, risk map, attributions, scenarios) fit it once.
 """
 
@@ -19,24 +19,25 @@ from tremora.operators import riskmap as rmap
 from tremora.operators import zones
 from tremora.plans.core import catalog_of, labeled_of, panel_of
 from tremora.schemas import PANEL_KEYS
-from tremora.sources.tables import read_table
+from tremora.sources.models import load_isolation_forest, load_model, model_path, save_isolation_forest, save_model
+from tremora.sources.tables import read_table, table_version
 
 _MODELS: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir, "quake_feed"), name)
     if key not in _MODELS:
         _MODELS[key] = build()
     return _MODELS[key]
 
 
 def risk_forest(spark: SparkSession, data_dir: str):
-    """The class-weighted forest fitted on training years of this folder's panel."""
+    """The class-weighted forest fitted on training years of this folder's panel, saved and loaded."""
 
     def build():
         train, _ = clf.split_by_year(labeled_of(spark, data_dir))
-        return clf.fit_forest(train)
+        return load_model(save_model(clf.fit_forest(train), model_path(spark, "forest")))
 
     return _memo(spark, data_dir, "forest", build)
 
@@ -172,12 +173,24 @@ def sweep_cluster_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clu.sweep_k(profiles)
 
 
+def isolation_forest(spark: SparkSession, data_dir: str):
+    """Nodes, sample size and score offset of the isolation forest fitted on this folder's panel."""
+
+    def build():
+        panel = panel_of(spark, data_dir).cache()
+        nodes, psi = ano.fit_isolation_forest(panel)
+        _, offset = ano.flag_anomalies(ano.score_isolation(nodes, psi, panel))
+        panel.unpersist()
+        return save_isolation_forest(spark, nodes, psi, offset, model_path(spark, "isolation"))
+
+    return load_isolation_forest(spark, _memo(spark, data_dir, "isolation", build))
+
+
 def detect_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest scores for all panel rows, the most isolated 1% flagged."""
-    panel = panel_of(spark, data_dir).cache()
-    nodes, psi = _memo(spark, data_dir, "isolation", lambda: ano.fit_isolation_forest(panel))
-    scored = ano.score_isolation(nodes, psi, panel)
-    flagged, _ = ano.flag_anomalies(scored)
+    nodes, psi, offset = isolation_forest(spark, data_dir)
+    panel = panel_of(spark, data_dir)
+    flagged = ano.apply_offset(ano.score_isolation(nodes, psi, panel), offset)
     return flagged.select(*panel.columns, "anomaly_flag", "anomaly_score")
 
 

@@ -1,7 +1,7 @@
 """Routing jobs over the request table: resolution, distances, graph, routes and reports.
 
 Jobs that price cells by risk take a ``risk`` table (year, hex_cell, risk_label), for example
-``cell_risk`` of the forest's risk map (see :func:`forest_cell_risk`).
+``tremora.operators.routing.cell_risk`` of a forest's predictions.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tremora.operators import routing as rt
 from tremora.operators.hexgrid import hex_of
-from tremora.sources.tables import read_table
+from tremora.sources.tables import read_table, table_version
 
 
 def resolve_route_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def searched_routes(spark: SparkSession, data_dir: str, risk: DataFrame, risk_ke
     One search serves every routing report. With a ``risk_key`` naming the risk table, the
     result is checkpointed to the shared folder once per session and data folder and reused.
     """
-    key = (spark.sparkContext.applicationId, data_dir, risk_key)
+    versions = [table_version(spark, data_dir, name) for name in ("quake_feed", "trip_requests", "towns")]
+    key = (spark.sparkContext.applicationId, data_dir, *versions, risk_key)
     if risk_key is not None and key in _SEARCHES:
         return _SEARCHES[key]
     triples = valid_requests(spark, data_dir).select("year", "origin", "destination", "start_hex", "goal_hex").distinct()
@@ -91,6 +92,14 @@ def route_risk_profile_job(spark: SparkSession, data_dir: str, risk: DataFrame,
     return rt.route_risk_profile(steps, routes)
 
 
+def route_gaps_job(spark: SparkSession, data_dir: str, risk: DataFrame, risk_key: str | None = None) -> DataFrame:
+    """Per valid request, how much longer and dearer its safest route is than its shortest."""
+    gaps = rt.route_gaps(searched_routes(spark, data_dir, risk, risk_key))
+    return valid_requests(spark, data_dir).join(gaps, ["year", "origin", "destination"]).select(
+        "request_id", "year", "shortest_hops", "safest_hops", "shortest_cost", "safest_cost", "cost_gap"
+    )
+
+
 def compare_routes_job(spark: SparkSession, data_dir: str, risk: DataFrame, risk_key: str | None = None) -> DataFrame:
     """Both modes for every distinct (year, origin, destination) among valid requests."""
     keyed = searched_routes(spark, data_dir, risk, risk_key)

@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Newest modification time and row count of a table: they change when its files do."""
+    times = read_table(spark, data_dir, name).select(F.col("_metadata.file_modification_time").alias("time"))
+    return tuple(times.agg(F.max("time"), F.count("*")).first())
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn floating NaN into NULL, so aggregates skip missing values instead of returning NaN."""
     cols = []
