@@ -115,6 +115,23 @@ def test_main_text_leaves_out_the_frame(spark):
     assert {r.page_id: r.text for r in extract_main_text(rows, "html").collect()} == {1: want, 2: "", 3: "", 4: "<p"}
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "div class='content has-sidebar'",
+        "div class='content-area no-sidebar'",
+        "div class='hentry comments-open'",
+        "div class='elementor-widget elementor-widget-theme-post-content'",
+        "div class=widget",
+        "form id=page",
+    ],
+)
+def test_main_text_inside_wrappers(wrapper):
+    text = "The river rose in spring, and the bridge was closed for a week."
+    frame = "<nav><a href='/'>Home</a></nav><div class='site-footer'><p>All rights reserved.</p></div><div id=cookie-notice>We use cookies.</div>"
+    assert main_text(f"<body><{wrapper}><p>{text}</p><p>{text}</p>{frame}</{wrapper.split()[0]}></body>") == f"{text}\n{text}"
+
+
 def test_licenses_by_name_and_wording(spark):
     gpl = license_scan.TEMPLATES["gpl"][0]
     texts = ["Under the MIT License. under the mit license", f"x y z {gpl.replace('redistribute it', 'share it')} end", "free software", None, "CC-BY-NC"]

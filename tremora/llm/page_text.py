@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +25,15 @@ BLOCKS = frozenset(
 )
 # Elements that never belong to the main text.
 BOILERPLATE = frozenset("aside button dialog footer form head header menu nav option select".split())
-# Class, id and role names of such elements; each stands as a word of the name.
-_BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget|contentinfo|complementary|respond|replies)(?:$|[\s_-])"
+# Class, id and role names of such elements consist of these words, of which one is in the first
+# group. Names with any other word, as has-sidebar or comments-open, tell an element's state.
+_BOILERPLATE_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|popup|"
+    r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?|contentinfo|complementary|respond|replies"
+)
+_PLAIN_WORD = re.compile(
+    r"\d*|area|articles?|bar|block|bottom|box|buttons?|container|entry|form|global|header|icons?|inner|items?|left|links?|list|main|mobile|notice|"
+    r"outer|overlay|page|policy|posts?|primary|right|secondary|section|signup|site|slot|stories|text|thread|top|trail|unit|wrap|wrapper"
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # A start tag that ends an open element of the given names.
@@ -37,7 +42,7 @@ _EMPTY = frozenset("hr".split())
 
 
 class Element:
-    """A block element: the blocks of text under it and its points."""
+    """A block element: the blocks of text in it, its points, and whether it looks like boilerplate."""
 
     __slots__ = ("name", "above", "dropped", "points", "letters", "linked")
 
@@ -45,17 +50,50 @@ class Element:
         self.name, self.above, self.dropped = name, above, dropped
         self.points = self.letters = self.linked = 0.0
 
+    def around(self) -> Iterator[Element]:
+        """The element and all those that it is in."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.above
+
+
+@lru_cache(1 << 16)
+def _boilerplate_name(name: str) -> bool:
+    words = re.split("[_-]+", name.lower())
+    named = [bool(_BOILERPLATE_WORD.fullmatch(w)) for w in words]
+    return any(named) and all(known or _PLAIN_WORD.fullmatch(w) for known, w in zip(named, words))
+
 
 def _dropped(name: str, attributes: str) -> bool:
     if name in BOILERPLATE:
         return True
     if "=" not in attributes or name in ("html", "body", "article", "main"):
         return False
-    return any(_BOILERPLATE_NAME.search("".join(m).lower()) for m in _NAMES.findall(attributes))
+    return any(_boilerplate_name(n) for m in _NAMES.findall(attributes) for n in "".join(m).split())
+
+
+def _without_boilerplate(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+    """The blocks outside boilerplate.
+
+    An element that holds most of the page's text outside links is none, whatever its name: forms
+    and widgets can be around a whole page.
+    """
+    held, total = {}, 0.0
+    for element in dict.fromkeys(element for element, _ in blocks):
+        around = list(element.around())
+        if not any(e.name in ("button", "option", "select") for e in around):
+            total += element.letters - element.linked
+            for e in around:
+                if e.dropped:
+                    held[e] = held.get(e, 0.0) + element.letters - element.linked
+    for element, letters in held.items():
+        element.dropped = letters <= total / 2
+    return [(element, text) for element, text in blocks if not any(e.dropped for e in element.around())]
 
 
 def text_blocks(page: str) -> list[tuple[Element, str]]:
-    """The page's blocks in order, each with its element; dropped elements' text is left out."""
+    """The page's blocks in order, each with its element; boilerplate is left out."""
     at = root = Element("", None, False)
     found, parts, linked, in_link, last = [], [], 0, False, 0
 
@@ -70,7 +108,7 @@ def text_blocks(page: str) -> list[tuple[Element, str]]:
         parts, linked = [], 0
 
     for tag in _MARKUP.finditer(page):
-        if tag.start() > last and not at.dropped:
+        if tag.start() > last:
             parts.append(page[last : tag.start()])
             linked += in_link * (tag.start() - last)
         last = tag.end()
@@ -89,15 +127,15 @@ def text_blocks(page: str) -> list[tuple[Element, str]]:
             while at.name == "p" or at.name in _ENDS.get(name, ()):
                 at = at.above
             if name not in _EMPTY:
-                at = Element(name, at, at.dropped or _dropped(name, tag[4]))
+                at = Element(name, at, _dropped(name, tag[4]))
         elif name == "a":
             in_link = not ends
         elif name == "br" and parts:
             parts.append(" ")
-    if last < len(page) and not at.dropped:
+    if last < len(page):
         parts.append(page[last:])
     close()
-    return found
+    return _without_boilerplate(found)
 
 
 def main_text(page: str, sibling_share: float = 0.2) -> str:
