@@ -132,6 +132,15 @@ def test_main_text_inside_wrappers(wrapper):
     assert main_text(f"<body><{wrapper}><p>{text}</p><p>{text}</p>{frame}</{wrapper.split()[0]}></body>") == f"{text}\n{text}"
 
 
+@pytest.mark.parametrize("inner", ["", "<div>"])
+def test_main_text_keeps_short_sections(inner):
+    end = inner.replace("<", "</")
+    long, short = "The river rose in spring, and the bridge, an old one, was closed for a week.", "It is open again."
+    links = "<div><h4>More</h4><ul><li><a href=a>Another story</a><li><a href=b>One more story</a></ul></div>"
+    page = f"<body><main><section>{inner}{f'<p>{long}</p>' * 10}{end}</section><section>{inner}<p>{short}</p>{end}</section>{links}</main></body>"
+    assert main_text(page) == "\n".join([long] * 10 + [short])
+
+
 def test_licenses_by_name_and_wording(spark):
     gpl = license_scan.TEMPLATES["gpl"][0]
     texts = ["Under the MIT License. under the mit license", f"x y z {gpl.replace('redistribute it', 'share it')} end", "free software", None, "CC-BY-NC"]

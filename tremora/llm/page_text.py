@@ -23,6 +23,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements that never belong to the main text.
 BOILERPLATE = frozenset("aside button dialog footer form head header menu nav option select".split())
 # Class, id and role names of such elements consist of these words, of which one is in the first
@@ -92,6 +93,11 @@ def _without_boilerplate(blocks: list[tuple[Element, str]]) -> list[tuple[Elemen
     return [(element, text) for element, text in blocks if not any(e.dropped for e in element.around())]
 
 
+def _holder(element: Element) -> Element:
+    """The element around a paragraph or heading; any other element itself."""
+    return element.above if element.name in ("p", "pre", *HEADINGS) and element.above else element
+
+
 def text_blocks(page: str) -> list[tuple[Element, str]]:
     """The page's blocks in order, each with its element; boilerplate is left out."""
     at = root = Element("", None, False)
@@ -138,43 +144,50 @@ def text_blocks(page: str) -> list[tuple[Element, str]]:
     return _without_boilerplate(found)
 
 
-def main_text(page: str, sibling_share: float = 0.2) -> str:
+def main_text(page: str) -> str:
     """The page's main text, a line per block.
 
     Each block gives 1 point, 1 per comma and up to 3 for its length to the element around its
     paragraph, half to the next and a third to the one above. An element's points count by the
-    share of its text outside links. The best element is kept, with its siblings that have
-    ``sibling_share`` of its points. Without any points, all blocks are kept.
+    share of its text outside links. The best element is kept whole. What stands beside it, or
+    beside an element around it, belongs to the text as well, however short: only lists of links
+    are left out there.
     """
     blocks = text_blocks(page)
     above = {}
     for element, text in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        around = element.above if element.name in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6") and element.above else element
+        holder = _holder(element)
         letters, linked = len(text), element.linked * len(text) / element.letters
-        for share in (1, 2, 3, None):
-            if around is None:
-                break
-            if share:
-                around.points += points / share
+        for i, around in enumerate(holder.around(), 1):
+            if i <= 3:
+                around.points += points / i
             held = above.setdefault(around, [0.0, 0.0])
             held[0] += letters
             held[1] += linked
-            around = around.above
     if not above:
         return ""
-    worth = {e: e.points * (1 - linked / letters) for e, (letters, linked) in above.items()}
-    best = max(worth, key=worth.get)
-    kept = {e for e in worth if e is best or e.above is best.above and e.above is not None and worth[e] >= sibling_share * worth[best]}
-    lines = []
-    for element, text in blocks:
-        around = element
-        while around is not None and around not in kept:
-            around = around.above
-        beside = element.above is best.above and element.name in ("p", "h1", "h2", "h3") and best.name not in ("", "html", "body")
-        if around is not None or beside and element.linked < element.letters / 3:
-            lines.append(text)
-    return "\n".join(lines)
+    best = max(above, key=lambda e: e.points * (1 - above[e][1] / above[e][0]))
+    path = set(best.around())
+
+    def listed(element: Element) -> bool:
+        """Whether the block is one of a list of links, or its heading, outside the best element."""
+        beside = None
+        for around in element.around():
+            if around is best:
+                return False
+            if around in path:
+                break
+            beside = around
+        letters, linked = above.get(beside, (element.letters, element.linked))
+        if linked <= letters / 2:
+            return False
+        if element.name in HEADINGS:
+            letters, linked = above[_holder(element)]
+            return linked > letters / 2
+        return element.linked > element.letters / 2
+
+    return "\n".join(text for element, text in blocks if not listed(element))
 
 
 def _extract(batches: Iterator[pa.RecordBatch], html_col: str, kept: list[str]) -> Iterator[pa.RecordBatch]:
