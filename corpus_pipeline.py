@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.llm.language_id import UNKNOWN, identify_language
+from tremora.llm.language_id import identify_language
 from tremora.llm.packing import pack_documents
 from tremora.llm.queries import tokenizer_file, toxicity_labels
 from tremora.llm.shingle_join import near_duplicate_texts
@@ -31,12 +31,15 @@ def _kept(docs: DataFrame, judge: Callable[[DataFrame, dict[str, str]], DataFram
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter: they are in no language."""
+    """Drop documents in no language: without any letter, or unlike all languages that are labelled.
+
+    Without labels there is nothing to compare with, and all documents with letters are kept.
+    """
 
     def judge(rows: DataFrame, names: dict[str, str]) -> DataFrame:
         return identify_language(rows, names["doc_id"], names["text"], names["lang"], learn=F.lit(True))
 
-    return _kept(docs, judge, f"lang_pred != '{UNKNOWN}'")
+    return _kept(docs, judge, "fits")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

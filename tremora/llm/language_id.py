@@ -18,6 +18,9 @@ from tremora.llm.wordhash import text_blocks
 UNKNOWN = "und"
 # Bytes parsed side by side; a new phrase begins at each piece.
 PIECE = 1024
+# Bits a byte above which a text of LEAST_JUDGED bytes or more fits no learned language. All of
+# 12,499 labelled texts that nothing was learned from needed less; the size of a sample hardly matters.
+MOST_BITS, LEAST_JUDGED = 4.6, 100
 _BROKEN = 1 << 30  # marks a step at which a phrase ended
 
 
@@ -131,7 +134,7 @@ def language_samples(documents: DataFrame, id_col: str, text_col: str, lang_col:
 
 
 def identify_language(documents: DataFrame, id_col: str, text_col: str, lang_col: str, learn: Column, texts: int = 64, size: int = 48_000) -> DataFrame:
-    """Add lang_pred and score to every document, from its whole text.
+    """Add lang_pred, score and fits to every document, from its whole text.
 
     The rows that ``learn`` selects and that have a language give each language a sample: at most
     ``texts`` texts and ``size`` bytes. A document is cut into phrases, each the longest that
@@ -139,7 +142,8 @@ def identify_language(documents: DataFrame, id_col: str, text_col: str, lang_col
 
     lang_pred is ``und`` if the text is null or has no letter, or if there is nothing to learn
     from. score is 0 then; else it is 1 less the ratio of the best language's bits to the second
-    best's (1 if there is one language). Columns that already have these names are replaced.
+    best's (1 if there is one language). fits is false if the text has no letter, or needs so many
+    bits that it is in none of the languages. Columns that already have these names are replaced.
     """
     ship_package(documents.sparkSession)
     samples = documents.sparkSession.sparkContext.broadcast(language_samples(documents, id_col, text_col, lang_col, learn, texts, size))
@@ -148,7 +152,7 @@ def identify_language(documents: DataFrame, id_col: str, text_col: str, lang_col
         for batch in batches:
             texts = batch[text_col]
             usable = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            names, scores, fits = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), usable.copy()
             if samples.value:
                 counter = _counter(samples.value)
                 for first, data, bounds in letters(texts):
@@ -158,9 +162,10 @@ def identify_language(documents: DataFrame, id_col: str, text_col: str, lang_col
                     rows = slice(first, first + len(best))
                     names[rows] = np.array(counter.languages, object)[best]
                     scores[rows] = 1 - ordered[:, 0] / np.maximum(ordered[:, 1], 1e-9) if bits.shape[1] > 1 else 1.0
+                    fits[rows] &= (ordered[:, 0] <= MOST_BITS) | (np.diff(bounds) < LEAST_JUDGED)
             names[~usable], scores[~usable] = UNKNOWN, 0.0
-            yield pa.record_batch({c: batch[c] for c in kept} | {"lang_pred": pa.array(names, pa.string()), "score": scores})
+            yield pa.record_batch({c: batch[c] for c in kept} | {"lang_pred": pa.array(names, pa.string()), "score": scores, "fits": pa.array(fits)})
 
-    kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
+    kept = [c for c in documents.columns if c not in ("lang_pred", "score", "fits")]
     fields = [f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept]
-    return documents.select(*[f"`{c}`" for c in kept]).mapInArrow(predict, ", ".join([*fields, "lang_pred string", "score double"]))
+    return documents.select(*[f"`{c}`" for c in kept]).mapInArrow(predict, ", ".join([*fields, "lang_pred string", "score double", "fits boolean"]))
