@@ -16,12 +16,9 @@ from tremora.llm.packing import pack_documents
 from tremora.llm.queries import tokenizer_file, toxicity_labels
 from tremora.llm.shingle_join import near_duplicate_texts
 from tremora.llm.tables import stored
-from tremora.llm.toxicity import score_toxicity
+from tremora.llm.toxicity import TOXIC, score_toxicity
 from tremora.sources.tables import read_table
 
-# Documents that score this much or more are dropped.
-TOXIC = 0.5
-
 
 def _kept(docs: DataFrame, judge: Callable[[DataFrame, dict[str, str]], DataFrame], condition: str) -> DataFrame:
     """The rows of ``docs`` that ``judge`` finds good; it sees neutral names, so none can clash."""

@@ -16,7 +16,7 @@ from tremora.llm.page_text import extract_main_text
 from tremora.llm.shingle_join import near_duplicate_texts
 from tremora.llm.token_counts import count_tokens
 from tremora.llm.topk import top_inner_products
-from tremora.llm.toxicity import score_toxicity
+from tremora.llm.toxicity import TOXIC, score_toxicity
 from tremora.sources.tables import read_table
 
 
@@ -98,7 +98,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     known = toxicity_labels(documents, read_table(spark, data_dir, "labels"))
     scored = score_toxicity(documents, "doc_id", "text", known)
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

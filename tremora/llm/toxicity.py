@@ -18,6 +18,8 @@ RUN = 5
 BUCKETS = 1 << 22
 # Standard errors by which a run must be more common in toxic texts; chance alone stays below.
 LEAST_Z = 5.5
+# Texts that score this much or more count as toxic.
+TOXIC = 0.3
 
 
 def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
