@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -84,3 +85,21 @@ def test_text_groups(spark, monkeypatch):
         rows = near_duplicate_texts(documents, "doc_id", "text", width, percent).collect()
         assert {r.id: (r.n_shingles, r.component) for r in rows} == {i: (len(s), name[i]) for i, s in enumerate(sets)}
     assert near_duplicate_texts(documents.limit(0), "doc_id", "text").count() == 0
+
+
+def test_many_short_sets_are_compared_in_bounded_memory():
+    shared = np.arange(9, dtype=np.uint64)
+    sets = [np.append(shared, np.uint64(100 + i)) for i in range(12_000)]  # each pair has 9 of 11
+    tracemalloc.start()
+    links = sum(len(i) for i, _ in shingle_join.linked_sets(sets, 80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == 12_000 * 11_999 // 2
+    assert peak < 200e6
+
+
+def test_text_groups_in_tiles_of_few_sets(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TILE_SETS", 4)
+    texts = [" ".join([f"w{i}" for i in range(30)] + [f"end{k}"]) for k in range(25)] + ["another text"]
+    rows = near_duplicate_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.id: r.component for r in rows} == {**dict.fromkeys(range(25), 0), 25: 25}

@@ -23,10 +23,10 @@ COUNTERS, PARTS = 1 << 22, 64
 # than MOST_APART of 128 bits are dropped. Sets with a similarity of 0.8 differ in about 13 bits,
 # and in more than 45 with a chance below 10^-12; unrelated large sets differ in about 64.
 FEW, MOST_APART = 6, 45
-# N-grams of the documents that one task compares; bounds its memory.
-TILE_GRAMS = 2_000_000
-# Columns (n-grams) and rows (documents) of one dense block of the product.
-BLOCK_COLUMNS, BLOCK_ROWS = 4096, 512
+# N-grams and sets of the documents in a tile; they bound a task's memory and time.
+TILE_GRAMS, TILE_SETS = 2_000_000, 20_000
+# Columns (n-grams) of one dense block of the product, and the sets that it compares with others.
+BLOCK_COLUMNS, BLOCK_ROWS, BLOCK_OTHERS = 4096, 512, 4096
 
 
 def _grams(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -79,26 +79,39 @@ def linked_sets(sets: list[np.ndarray], percent: int, half: int = 0) -> Iterator
     _, column, count = np.unique(grams, return_inverse=True, return_counts=True)
     shared = count[column] > 1
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    by_column = np.argsort(column, kind="stable")
-    owner, column = owner[by_column], column[by_column]
-    cuts = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else -1) + 1 + BLOCK_COLUMNS, BLOCK_COLUMNS))
+    width = min(BLOCK_COLUMNS, int(column.max(initial=0)) + 1)
+    by_block = np.argsort(column // width, kind="stable")  # and by set within each block
+    owner, column = owner[by_block], column[by_block]
+    cuts = np.flatnonzero(np.diff(column // width, prepend=-1, append=-1))
+    blocks = [(owner[a:b], column[a:b] % width) for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def dense(some: np.ndarray, at: np.ndarray, low: int, high: int) -> np.ndarray | None:
+        a, b = np.searchsorted(some, [low, high])
+        if a == b:
+            return None
+        block = np.zeros((high - low, width), np.float32)
+        block[some[a:b] - low, at[a:b]] = 1
+        return block
+
     for low in range(0, len(sets), BLOCK_ROWS):
         high = min(low + BLOCK_ROWS, len(sets))
         top = int(np.searchsorted(sizes, sizes[high - 1] * 100 // percent, side="right"))  # larger sets cannot link
-        overlap = np.zeros((high - low, top - low), np.float32)
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            some, at = owner[a:b], column[a:b] % BLOCK_COLUMNS
-            inside = (some >= low) & (some < top)
-            block = np.zeros((top - low, BLOCK_COLUMNS), np.float32)
-            block[some[inside] - low, at[inside]] = 1
-            overlap += block[: high - low] @ block.T
-        both = sizes[low:high, None] + sizes[None, low:top]
-        i, j = np.nonzero((100 + percent) * overlap.astype(np.int64) >= percent * both)
-        i, j = order[low + i[i < j]], order[low + j[i < j]]
-        if half:
-            across = (i < half) != (j < half)
-            i, j = i[across], j[across]
-        yield i, j
+        for left in range(low, top, BLOCK_OTHERS):
+            right = min(left + BLOCK_OTHERS, top)
+            overlap = np.zeros((high - low, right - left), np.float32)
+            for some, at in blocks:
+                rows = dense(some, at, low, high)
+                others = dense(some, at, left, right) if rows is not None else None
+                if others is not None:
+                    overlap += rows @ others.T
+            both = sizes[low:high, None] + sizes[None, left:right]
+            i, j = np.nonzero((100 + percent) * overlap.astype(np.int64) >= percent * both)
+            i, j = i + low, j + left
+            i, j = order[i[i < j]], order[j[i < j]]
+            if half:
+                across = (i < half) != (j < half)
+                i, j = i[across], j[across]
+            yield i, j
 
 
 def gram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
@@ -195,8 +208,8 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
     families = stored(components(near, "node", "least").withColumnRenamed("component", "family"))
 
     wanted = sets.select("id", "node", "n").join(families, "node").groupBy("node", "family").agg(F.min("id").alias("wanted"), F.first("n").alias("n"))
-    weights = stored(wanted.groupBy("family").agg(F.sum("n").alias("weight")))
-    total = weights.agg(F.sum("weight")).first()[0] or 0
+    weights = stored(wanted.groupBy("family").agg(F.greatest(F.sum("n") / TILE_GRAMS, F.count("*") / TILE_SETS).alias("weight")))
+    total = int(weights.agg(F.sum("weight")).first()[0] or 0)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,13 +222,13 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
 
     members = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted"))).select("node", "family", "text")
     members = members.mapInArrow(full_sets, "node bigint, family bigint, grams array<bigint>")
-    tiles = F.ceil(F.col("weight") / TILE_GRAMS).cast("int")
+    tiles = F.ceil("weight").cast("int")
     dealt = (
         members.join(weights.select("family", tiles.alias("tiles")), "family")
         .withColumn("own", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         # Small families share tasks; a tile pair of a large one has a task of its own.
-        .withColumn("group", F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("family"), F.lit(1 + total // TILE_GRAMS))).otherwise(F.col("family")))
+        .withColumn("group", F.when(F.col("tiles") == 1, F.pmod(F.xxhash64("family"), F.lit(1 + total))).otherwise(F.col("family")))
         .select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "family", "own", "grams")
     )
 
