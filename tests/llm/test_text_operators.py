@@ -152,6 +152,12 @@ def test_licenses_by_name_and_wording(spark):
     assert rows[4].base_labels == "cc-by-nc"
 
 
+def test_licenses_of_a_text_shorter_than_the_phrases(spark):
+    only = spark.createDataFrame([(1, "apache license")], "doc_id long, text string").coalesce(1)
+    row = license_scan.scan_licenses(only, "doc_id", "text").first()
+    assert (row.n_words, row.n_base, row.first_word, row.labels) == (2, 0, None, "")
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert identify_language(empty, "doc_id", "text", "lang", F.lit(True)).count() == 0

@@ -114,7 +114,7 @@ class LicenseIndex:
 
 def _phrase_places(at: np.ndarray, word: np.ndarray, phrase: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Places where the words of ``phrase`` stand one after another within one text."""
-    start = np.flatnonzero(word[: len(word) - len(phrase) + 1] == phrase[0])
+    start = np.flatnonzero(word[: max(0, len(word) - len(phrase) + 1)] == phrase[0])
     for i, w in enumerate(phrase[1:], 1):
         start = start[(word[start + i] == w) & (at[start + i] == at[start] + i) & (text[start + i] == text[start])]
     return at[start]
