@@ -5,6 +5,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tremora.llm import shingle_join
@@ -103,3 +104,15 @@ def test_text_groups_in_tiles_of_few_sets(spark, monkeypatch):
     texts = [" ".join([f"w{i}" for i in range(30)] + [f"end{k}"]) for k in range(25)] + ["another text"]
     rows = near_duplicate_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text").collect()
     assert {r.id: r.component for r in rows} == {**dict.fromkeys(range(25), 0), 25: 25}
+
+
+def test_less_similar_texts_are_linked_whatever_their_signatures(spark):
+    def differing(texts):
+        a, b = (shingle_join.signature(grams) for grams in shingle_join.gram_sets(pa.array(texts), 1))
+        return sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+
+    # 300 of 700 words are shared, 43%.
+    pairs = ([" ".join(f"{k}w{i}" for i in range(500)), " ".join(f"{k}w{i}" for i in range(200, 700))] for k in range(2000))
+    texts = next(pair for pair in pairs if differing(pair) > 45)
+    rows = near_duplicate_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text", width=1, percent=40).collect()
+    assert {r.component for r in rows} == {0}

@@ -19,10 +19,11 @@ from tremora.llm.wordhash import NON_SPACE, hashed_words, keys, mix
 # Counters of the n-gram frequency sketch, which order n-grams from rare to frequent; and parts
 # in which tasks send them. More counters tell rare n-grams of a larger corpus apart.
 COUNTERS, PARTS = 1 << 22, 64
-# N-grams of up to FEW sets give their pairs, of which those with signatures that differ in more
-# than MOST_APART of 128 bits are dropped. Sets with a similarity of 0.8 differ in about 13 bits,
-# and in more than 45 with a chance below 10^-12; unrelated large sets differ in about 64.
-FEW, MOST_APART = 6, 45
+# N-grams of up to FEW sets give their pairs. From SIGNED percent, those with signatures that differ
+# in more than MOST_APART of 128 bits are dropped. Sets with a similarity of 0.8 differ in about 13
+# bits, and in more than 45 with a chance below 10^-12; unrelated large sets differ in about 64.
+# Less similar sets can differ in more, so all their pairs are compared.
+FEW, SIGNED, MOST_APART = 6, 80, 45
 # N-grams and sets of the documents in a tile; they bound a task's memory and time.
 TILE_GRAMS, TILE_SETS = 2_000_000, 20_000
 # Columns (n-grams) of one dense block of the product, and the sets that it compares with others.
@@ -202,7 +203,7 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
     signs = sets.where("sign_a is not null").select("node", "sign_a", "sign_b").dropDuplicates(["node"])
     others = signs.toDF("least", "other_a", "other_b")
     apart = F.bit_count(F.col("sign_a").bitwiseXOR(F.col("other_a"))) + F.bit_count(F.col("sign_b").bitwiseXOR(F.col("other_b")))
-    alike = pairs.join(signs, "node").join(others, "least").where(apart <= MOST_APART)
+    alike = pairs.join(signs, "node").join(others, "least").where(apart <= MOST_APART) if percent >= SIGNED else pairs
     many = shared.where((F.col("nodes") > FEW) & (F.col("node") != F.col("least")))
     near = alike.select("node", "least").unionByName(many.select("node", "least"))
     families = stored(components(near, "node", "least").withColumnRenamed("component", "family"))
