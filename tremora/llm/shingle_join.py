@@ -30,7 +30,7 @@ TILE_GRAMS, TILE_SETS = 2_000_000, 20_000
 BLOCK_COLUMNS, BLOCK_ROWS, BLOCK_OTHERS = 4096, 512, 4096
 
 
-def _grams(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_grams(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, n-gram hashes of a block of texts, and each text's bounds in them."""
     factors = keys(width, 3)
     for first, words, bounds in hashed_words(texts, NON_SPACE):
@@ -48,7 +48,7 @@ def _grams(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.nd
 
 def gram_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's set of word n-grams as sorted distinct hashes."""
-    for _, grams, ends in _grams(texts, width):
+    for _, grams, ends in word_grams(texts, width):
         for a, b in zip(ends[:-1], ends[1:]):
             yield np.unique(grams[a:b])
 
@@ -124,7 +124,7 @@ def gram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            for _, grams, _ in _grams(batch["text"], width):
+            for _, grams, _ in word_grams(batch["text"], width):
                 total += np.bincount((grams % COUNTERS).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
         task = np.full(PARTS, TaskContext.get().partitionId(), np.int32)
         yield pa.record_batch({"part": np.arange(PARTS, dtype=np.int32), "task": task, "counts": pa.array([zlib.compress(x.tobytes(), 1) for x in np.split(total, PARTS)])})
