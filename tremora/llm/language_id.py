@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ PIECE = 1024
 # Bits a byte above which a text of LEAST_JUDGED bytes or more fits no learned language. All of
 # 12,499 labelled texts that nothing was learned from needed less; the size of a sample hardly matters.
 MOST_BITS, LEAST_JUDGED = 4.6, 100
+# Bytes of text that are lower-cased together; bounds the memory of a task.
+LETTER_BYTES = 1 << 20
 _BROKEN = 1 << 30  # marks a step at which a phrase ended
 
 
@@ -105,19 +106,42 @@ class PhraseCounter:
         return total * self.bits / np.maximum(sizes, 1)[:, None]
 
 
-@cache
-def _counter(samples: tuple[tuple[str, bytes], ...]) -> PhraseCounter:
-    return PhraseCounter(samples)
+def _lower(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case texts given as bytes and bounds."""
+    texts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
+    _, ends, found = pc.utf8_lower(texts).buffers()
+    ends = np.frombuffer(ends, np.int64)[: len(bounds)]
+    return np.frombuffer(found or b"", np.uint8)[: ends[-1]], ends
+
+
+def _letters(data: np.ndarray, bounds: np.ndarray, inside: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Keep letters, and one space for a run of others, but not at a text's start unless ``inside`` a text."""
+    data, bounds = _lower(data, bounds)
+    letter = ((data >= 97) & (data <= 122)) | (data >= 128)
+    keep = letter.copy()
+    keep[1:] |= letter[:-1]  # the first of a run of others
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    keep[starts] = letter[starts] | inside
+    places = np.concatenate([[0], np.cumsum(keep)])
+    return np.where(letter, data, 32).astype(np.uint8)[keep], places[bounds]
 
 
 def letters(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of lower-cased texts as bytes and bounds; runs of anything but letters are one space."""
-    for first, data, bounds in text_blocks(pc.utf8_lower(pc.fill_null(texts, ""))):
-        letter = ((data >= 97) & (data <= 122)) | (data >= 128)
-        keep = letter.copy()
-        keep[1:] |= letter[:-1]  # the first of a run of others
-        places = np.concatenate([[0], np.cumsum(keep)])
-        yield first, np.where(letter, data, 32)[keep], places[bounds]
+    for first, data, bounds in text_blocks(texts, LETTER_BYTES):
+        if len(data) <= LETTER_BYTES:
+            yield first, *_letters(data, bounds)
+            continue
+        parts, low = [], 0  # one long text, cut between characters
+        while low < len(data):
+            high = min(low + LETTER_BYTES, len(data))
+            while high < len(data) and data[high] & 0xC0 == 0x80:
+                high -= 1
+            inside = bool(parts) and bool(len(parts[-1])) and parts[-1][-1] != 32
+            parts.append(_letters(data[low:high], np.array([0, high - low]), inside)[0])
+            low = high
+        whole = np.concatenate(parts)
+        yield first, whole, np.array([0, len(whole)])
 
 
 def language_samples(documents: DataFrame, id_col: str, text_col: str, lang_col: str, learn: Column, texts: int, size: int) -> tuple[tuple[str, bytes], ...]:
@@ -149,12 +173,13 @@ def identify_language(documents: DataFrame, id_col: str, text_col: str, lang_col
     samples = documents.sparkSession.sparkContext.broadcast(language_samples(documents, id_col, text_col, lang_col, learn, texts, size))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Built for each task and gone with it, so that idle workers don't hold its table.
+        counter = PhraseCounter(samples.value) if samples.value else None
         for batch in batches:
             texts = batch[text_col]
             usable = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             names, scores, fits = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), usable.copy()
-            if samples.value:
-                counter = _counter(samples.value)
+            if counter:
                 for first, data, bounds in letters(texts):
                     bits = counter.normalised(data, bounds)
                     best = bits.argmin(axis=1)

@@ -16,31 +16,58 @@ from tremora.llm.wordhash import keys
 # A text's features are the runs of this many bytes that it holds; a word's start counts as one.
 RUN = 5
 BUCKETS = 1 << 22
+# Bytes of a long text whose runs are found together; bounds the memory of a task.
+PART_BYTES = 1 << 20
+_FACTORS = (keys(RUN, 7) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 # Standard errors by which a run must be more common in toxic texts; chance alone stays below.
 LEAST_Z = 5.5
 # Texts that score this much or more count as toxic.
 TOXIC = 0.3
 
 
+def _buckets(data: np.ndarray) -> np.ndarray:
+    """The bucket of the byte run that begins at each place."""
+    data = data.astype(np.uint32) + np.uint32(1)
+    mixed = np.zeros(len(data), np.uint32)
+    for i, factor in enumerate(_FACTORS):
+        mixed[: len(data) - i] += data[i:] * factor
+    mixed ^= mixed >> np.uint32(15)
+    mixed *= np.uint32(0x2C1B3C6D)
+    mixed >>= np.uint32(10)
+    return mixed.view(np.int32)
+
+
 def runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, bucket of the byte run at each place, and each text's bounds, by blocks."""
-    factors = (keys(RUN, 7) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    """First row, bucket of the byte run at each place, and each text's bounds, by blocks.
+
+    A long text comes in several blocks of its own, which overlap so that no run is lost.
+    """
     for first, data, bounds in letters(texts):
         # A space before each text: its first word also has a start.
-        data = np.insert(data, bounds[:-1], 32).astype(np.uint32)
+        data = np.insert(data, bounds[:-1], 32)
         bounds = bounds + np.arange(len(bounds))
-        mixed = np.zeros(len(data), np.uint32)
-        for i, factor in enumerate(factors):
-            mixed[: len(data) - i] += (data[i:] + np.uint32(1)) * factor
-        mixed ^= mixed >> np.uint32(15)
-        mixed *= np.uint32(0x2C1B3C6D)
-        yield first, (mixed >> np.uint32(10)).astype(np.int32), bounds
+        if len(bounds) > 2:
+            yield first, _buckets(data), bounds
+            continue
+        for low in range(0, len(data), PART_BYTES):
+            part = _buckets(data[low : low + PART_BYTES + RUN - 1])
+            yield first, part, np.array([0, len(part)])
 
 
 def _distinct(texts: pa.Array) -> Iterator[np.ndarray]:
-    for _, buckets, bounds in runs(texts):
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            yield np.unique(buckets[a : max(a, b - RUN + 1)])
+    """The distinct runs of every text."""
+    row, seen = 0, None
+    for first, buckets, bounds in runs(texts):
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            some = np.unique(buckets[a : max(a, b - RUN + 1)])
+            if seen is not None and first + i == row:
+                seen = np.union1d(seen, some)
+                continue
+            if seen is not None:
+                yield seen
+            row, seen = first + i, some
+    if seen is not None:
+        yield seen
 
 
 def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 200, rate: float = 0.1, decay: float = 0.003) -> np.ndarray:
@@ -135,14 +162,15 @@ def score_toxicity(documents: DataFrame, id_col: str, text_col: str, labels: Dat
         place = np.full(BUCKETS, -1, np.int16)
         place[chosen] = np.arange(len(chosen))
         for batch in batches:
-            total = np.full(batch.num_rows, weights[-1])
+            has = np.zeros((batch.num_rows, len(weights)), bool)
+            has[:, -1] = True
             for first, buckets, bounds in runs(batch[text_col]):
                 found = place[buckets]
                 at = np.flatnonzero(found >= 0)
                 row = np.searchsorted(bounds, at, side="right") - 1
                 inside = at <= bounds[row + 1] - RUN
-                has = np.unique(row[inside] * len(weights) + found[at[inside]])
-                total[first : first + len(bounds) - 1] += np.bincount(has // len(weights), weights[has % len(weights)], len(bounds) - 1)
+                has[first + row[inside], found[at[inside]]] = True
+            total = np.array([weights[row].sum() for row in has])
             yield pa.record_batch({c: batch[c] for c in kept} | {"score": 1 / (1 + np.exp(-np.clip(total, -30, 30)))})
 
     kept = [c for c in documents.columns if c != "score"]

@@ -62,24 +62,24 @@ class Words(NamedTuple):
     bounds: np.ndarray  # of length texts + 1; text i has words bounds[i]:bounds[i + 1]
 
 
-def _ranges(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Row ranges with at most BLOCK_BYTES of text, or one longer text."""
+def _ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Row ranges with at most ``size`` bytes of text, or one longer text."""
     low, rows = 0, len(offsets) - 1
     while low < rows:
-        high = int(np.searchsorted(offsets, offsets[low] + BLOCK_BYTES, side="right")) - 1
+        high = int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1
         high = min(max(high, low + 1), rows)
         yield low, high
         low = high
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of whole texts (null: empty): first row, their UTF-8 bytes, and each text's bounds."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    for low, high in _ranges(offsets):
+    for low, high in _ranges(offsets, size):
         yield low, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
 
 
