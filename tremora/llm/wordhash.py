@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text whose words are hashed together; bounds the memory of a task.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _MAX_POSITION = 1 << 12
 
