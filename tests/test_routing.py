@@ -5,6 +5,7 @@ import heapq
 import pytest
 from pyspark.sql import functions as F
 
+from tremora.operators import route_search
 from tremora.operators.hexgrid import Box, routing_cells
 from tremora.operators.routing import route_gaps, route_pairs, weighted_hex_edges
 
@@ -20,7 +21,10 @@ def least_costs(edges, start):
     return found
 
 
-def test_costs_equal_single_source_search(spark):
+@pytest.mark.parametrize("side", [32, 3])
+def test_costs_equal_single_source_search(spark, monkeypatch, side):
+    """With small regions, routes cross many of them."""
+    monkeypatch.setattr(route_search, "REGION_SIDE", side)
     box = Box(35.0, 35.9, 140.0, 141.2)
     cells = routing_cells(spark, box).select("hex_cell")
     label = F.element_at(F.array(F.lit("Low"), F.lit("Medium"), F.lit("High")), (F.pmod(F.xxhash64("hex_cell"), F.lit(3)) + 1).cast("int"))

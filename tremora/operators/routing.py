@@ -3,38 +3,22 @@
 * ``resolve_requests`` matches town names exactly and sets aside invalid requests.
 * ``cell_risk`` turns predictions into a risk label per (year, hexagon).
 * ``weighted_hex_edges`` prices each edge by the risk of the hexagon it enters.
-* ``plan_routes`` finds least-cost paths for every request at once: a label-correcting
-  search whose state ``(year, mode, start, cell) -> (cost, predecessor)`` is shared by all
-  requests with the same start. Each round relaxes the cells improved in the previous round,
-  keeps the cheapest candidate per cell with a group-by, and merges it
-  into the state. Cells that cannot beat the best known cost to any goal of their start
-  (cost plus great-circle distance, a lower bound since every edge costs at least its km)
-  are dropped. The loop stops when nothing improves, and fails if a round limit is reached.
-  Each round's state is checkpointed to the shared folder to cut lineage. Paths are
-  rebuilt by walking predecessors back from each goal with a recursive query.
+* ``plan_routes`` finds least-cost paths for every request at once (see ``route_search``).
+* ``route_steps``, ``route_risk_profile``, ``route_gaps`` and ``compare_routes`` report on them.
 """
 
 from __future__ import annotations
 
-import logging
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.functions.expressions import haversine_km
-from tremora.operators.hexgrid import DEFAULT_GRID, ROUTING_BOX, Box, HexGrid, hex_centre, hex_edges, hex_of, parse_hex
+from tremora.operators.hexgrid import DEFAULT_GRID, ROUTING_BOX, Box, HexGrid, hex_edges, hex_of
 from tremora.operators.lookups import checked_broadcast
-from tremora.session import ensure_checkpoint_dir
-
-LOG = logging.getLogger(__name__)
+from tremora.operators.route_search import centre_of, risk_factor, route_pairs
 
-# Cost factor of entering a cell of each risk label, per routing mode.
-RISK_FACTORS = {"safest": {"High": 20.0, "Medium": 5.0, "Low": 1.0}, "shortest": {"High": 1.0, "Medium": 1.0, "Low": 1.0}}
 MODES = ("safest", "shortest")
 RISK_POINTS = {"High": 20, "Medium": 5, "Low": 1}
-STATE_KEYS = ["year", "mode", "start", "node"]
 
 
 def resolve_requests(requests: DataFrame, towns: DataFrame) -> DataFrame:
@@ -75,15 +59,6 @@ def cell_risk(pred: DataFrame, grid: HexGrid = DEFAULT_GRID, offset: float = 0.5
     )
 
 
-def _factor(mode: F.Column, risk: F.Column) -> F.Column:
-    return (
-        F.when(mode == "shortest", F.lit(1.0))
-        .when(risk == "High", F.lit(RISK_FACTORS["safest"]["High"]))
-        .when(risk == "Medium", F.lit(RISK_FACTORS["safest"]["Medium"]))
-        .otherwise(F.lit(RISK_FACTORS["safest"]["Low"]))
-    )
-
-
 def weighted_hex_edges(spark: SparkSession, risk: DataFrame, year: int, box: Box = ROUTING_BOX, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Edges of the routing graph for one year in both modes: risk of the entered cell and
     weight = km x its factor (unknown cells are Low)."""
@@ -91,155 +66,7 @@ def weighted_hex_edges(spark: SparkSession, risk: DataFrame, year: int, box: Box
     r = risk.filter(F.col("year") == year).select(F.col("hex_cell").alias("dst"), F.col("risk_label").alias("dst_risk"))
     e = edges.join(checked_broadcast(r), "dst", "left").withColumn("dst_risk", F.coalesce(F.col("dst_risk"), F.lit("Low")))
     e = e.withColumn("mode", F.explode(F.array(*[F.lit(m) for m in MODES])))
-    return e.select("mode", "src", "dst", "dst_risk", "km", (F.col("km") * _factor(F.col("mode"), F.col("dst_risk"))).alias("weight"))
-
-
-def _centre_cols(cell: F.Column, grid: HexGrid):
-    q, r = parse_hex(cell)
-    return hex_centre(q, r, grid)
-
-
-def _in_box(cell: F.Column, box: Box, grid: HexGrid) -> F.Column:
-    lat, lon = _centre_cols(cell, grid)
-    return lat.between(box.lat_min, box.lat_max) & lon.between(box.lon_min, box.lon_max) & cell.isNotNull()
-
-
-def _lower_bound(node: F.Column, goals: F.Column, cost: F.Column, grid: HexGrid) -> F.Column:
-    """True when some goal could still be improved through this node."""
-    lat, lon = _centre_cols(node, grid)
-    return F.exists(
-        goals,
-        lambda g: (g["best"].isNull())
-        | (cost + haversine_km(lat, lon, g["lat"], g["lon"]) * F.lit(1.0 - 1e-9) < g["best"] - F.lit(1e-9)),
-    )
-
-
-def route_pairs(
-    spark: SparkSession,
-    pairs_in: DataFrame,
-    risk: DataFrame,
-    box: Box = ROUTING_BOX,
-    grid: HexGrid = DEFAULT_GRID,
-    max_rounds: int = 5000,
-) -> DataFrame:
-    """Least-cost routes for distinct ``(year, mode, start, goal)`` hexagon pairs.
-
-    Returns (year, mode, start, goal, path, cost, distance_km). Same start and goal:
-    ([cell], 0, 0); start or goal outside the routing box, or no path: (null, +inf, 0).
-    """
-    ensure_checkpoint_dir(spark)
-    reqs = pairs_in.select("year", "mode", "start", "goal").distinct().cache()
-    routable = reqs.filter((F.col("start") != F.col("goal")) & _in_box(F.col("start"), box, grid) & _in_box(F.col("goal"), box, grid))
-    pairs = routable.select("year", "mode", "start", "goal").distinct()
-    g_lat, g_lon = _centre_cols(F.col("goal"), grid)
-    goals = pairs.select("year", "mode", "start", "goal", g_lat.alias("lat"), g_lon.alias("lon")).cache()
-
-    # The graph is fixed by the box and grid, not by the data; hash-partition it by source cell
-    # once so each round only moves the (small) frontier.
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    edges = hex_edges(spark, box, grid).select(F.col("src").alias("node"), "dst", "km").repartition(parts, "node").cache()
-    years = goals.select("year").distinct()
-    risk_y = risk.join(years, "year", "left_semi").select("year", F.col("hex_cell").alias("dst"), F.col("risk_label").alias("dst_risk"))
-    risk_y = checked_broadcast(risk_y.cache())
-
-    state = goals.select("year", "mode", "start").distinct().select(
-        "year", "mode", "start", F.col("start").alias("node"), F.lit(0.0).alias("cost"), F.lit(None).cast("string").alias("pred")
-    )
-    state = state.checkpoint(eager=True)
-    frontier = state
-    rounds = 0
-    started = time.time()
-    while True:
-        if rounds >= max_rounds:
-            raise RuntimeError(f"route search did not converge within {max_rounds} rounds")
-        rounds += 1
-        LOG.info("route search round %d after %.1fs", rounds, time.time() - started)
-        # Best known cost of every goal, packed per start, bounds which cells are worth expanding.
-        best = goals.join(
-            state.select("year", "mode", "start", F.col("node").alias("goal"), F.col("cost").alias("best")),
-            ["year", "mode", "start", "goal"],
-            "left",
-        )
-        packed = best.groupBy("year", "mode", "start").agg(F.collect_list(F.struct("lat", "lon", "best")).alias("goals"))
-        step = frontier.select(*STATE_KEYS, "cost").join(edges, "node").join(risk_y, ["year", "dst"], "left")
-        step = step.select(
-            "year", "mode", "start", F.col("dst").alias("node"),
-            (F.col("cost") + F.col("km") * _factor(F.col("mode"), F.col("dst_risk"))).alias("cost"),
-            F.col("node").alias("pred"),
-        )
-        step = step.join(F.broadcast(packed), ["year", "mode", "start"])
-        step = step.filter(_lower_bound(F.col("node"), F.col("goals"), F.col("cost"), grid)).drop("goals")
-        cand = step.groupBy(*STATE_KEYS).agg(F.min(F.struct("cost", "pred")).alias("c"))
-        # One outer join yields both the merged state and the improved cells, so each round
-        # reads the previous state once.
-        joined = state.select(*STATE_KEYS, F.struct("cost", "pred").alias("s")).join(cand, STATE_KEYS, "full_outer")
-        better = F.col("s").isNull() | (
-            F.col("c").isNotNull()
-            & (F.col("c.cost") < F.col("s.cost") - F.lit(1e-9) * F.greatest(F.lit(1.0), F.col("s.cost")))
-        )
-        joined = joined.select(*STATE_KEYS, F.when(better, F.col("c")).otherwise(F.col("s")).alias("b"), better.alias("improved"))
-        joined = joined.select(*STATE_KEYS, "b.cost", "b.pred", "improved").cache()
-        # Written to the shared checkpoint folder every round: plans stay flat, and a lost
-        # executor costs at most one round.
-        joined_cp = joined.checkpoint(eager=True)
-        joined.unpersist()
-        state = joined_cp.drop("improved")
-        frontier = joined_cp.filter("improved").drop("improved")
-        if frontier.isEmpty():
-            break
-    LOG.info("route search converged after %d rounds, %.1fs", rounds, time.time() - started)
-
-    # Rebuild paths: walk predecessors from each goal back to its start.
-    view = f"route_state_{uuid.uuid4().hex}"
-    gview = f"route_goals_{uuid.uuid4().hex}"
-    state.createOrReplaceTempView(view)
-    pairs.createOrReplaceTempView(gview)
-    # All paths together may have any number of rows and as many levels as the search had rounds.
-    limits = {"spark.sql.cteRecursionLevelLimit": str(rounds + 10), "spark.sql.cteRecursionRowLimit": "-1"}
-    before = {name: spark.conf.get(name) for name in limits}
-    query = f"""
-        WITH RECURSIVE walk (year, mode, start, goal, step, cell, pred) AS (
-            SELECT g.year, g.mode, g.start, g.goal, 0, s.node, s.pred
-            FROM {gview} g JOIN {view} s
-              ON s.year = g.year AND s.mode = g.mode AND s.start = g.start AND s.node = g.goal
-            UNION ALL
-            SELECT w.year, w.mode, w.start, w.goal, w.step + 1, s.node, s.pred
-            FROM walk w JOIN {view} s
-              ON s.year = w.year AND s.mode = w.mode AND s.start = w.start AND s.node = w.pred
-        )
-        SELECT * FROM walk
-        """
-    try:
-        for name, value in limits.items():
-            spark.conf.set(name, value)
-        walk = spark.sql(query).checkpoint()
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-    c_lat, c_lon = _centre_cols(F.col("cell"), grid)
-    walk = walk.withColumn("lat", c_lat).withColumn("lon", c_lon)
-    w = Window.partitionBy("year", "mode", "start", "goal").orderBy(F.desc("step"))
-    legs = walk.withColumn(
-        "leg", F.coalesce(haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")), F.lit(0.0))
-    )
-    paths = legs.groupBy("year", "mode", "start", "goal").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("step"), F.col("cell"))), asc=False).alias("steps"),
-        F.sum("leg").alias("distance_km"),
-    ).select("year", "mode", "start", "goal", F.transform("steps", lambda s: s["cell"]).alias("path"), "distance_km")
-    costs = state.select("year", "mode", "start", F.col("node").alias("goal"), "cost")
-    found = paths.join(costs, ["year", "mode", "start", "goal"])
-
-    out = reqs.join(found, ["year", "mode", "start", "goal"], "left")
-    same = F.col("start") == F.col("goal")
-    return out.select(
-        "year",
-        "mode",
-        "start",
-        "goal",
-        F.when(same, F.array(F.col("start"))).otherwise(F.col("path")).alias("path"),
-        F.when(same, F.lit(0.0)).otherwise(F.coalesce(F.col("cost"), F.lit(float("inf")))).alias("cost"),
-        F.when(same, F.lit(0.0)).otherwise(F.coalesce(F.col("distance_km"), F.lit(0.0))).alias("distance_km"),
-    )
+    return e.select("mode", "src", "dst", "dst_risk", "km", (F.col("km") * risk_factor(F.col("mode"), F.col("dst_risk"))).alias("weight"))
 
 
 def plan_routes(spark: SparkSession, requests: DataFrame, risk: DataFrame, **kwargs) -> DataFrame:
@@ -256,7 +83,7 @@ def route_steps(routes: DataFrame, risk: DataFrame, grid: HexGrid = DEFAULT_GRID
     running distance. ``routes`` carries the keys, year and path."""
     keys = list(keys)
     steps = routes.filter(F.col("path").isNotNull()).select(*keys, "year", F.posexplode("path").alias("step", "hex_cell"))
-    c_lat, c_lon = _centre_cols(F.col("hex_cell"), grid)
+    c_lat, c_lon = centre_of(F.col("hex_cell"), grid)
     steps = steps.withColumn("centre_lat", c_lat).withColumn("centre_lon", c_lon)
     steps = steps.join(risk.select("year", "hex_cell", F.col("risk_label").alias("risk")), ["year", "hex_cell"], "left").withColumn(
         "risk", F.coalesce(F.col("risk"), F.lit("Low"))
