@@ -195,8 +195,12 @@ def route_pairs(
     risks = risky.join(goals.select("mode", "risk_year").distinct(), ["mode", "risk_year"]).join(ends, "cell")
     risks = risks.groupBy("mode", "risk_year", "region").agg(F.collect_list(F.struct("cell", "factor")).alias("risks")).checkpoint()
 
+    slots = 4 * max(spark.sparkContext.defaultParallelism, 1)
+
     def with_graph(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(regions), "region").join(risks, ["mode", "risk_year", "region"], "left")
+        # A fixed number of partitions: few rows, but each is much work.
+        spread = rows.join(risks, ["mode", "risk_year", "region"], "left").repartition(slots, "mode", "risk_year", "region")
+        return spread.join(F.broadcast(regions), "region")
 
     state = goals.select(*_SEARCH).distinct().select(*_SEARCH, F.col("start").alias("cell"), F.lit(0.0).alias("cost"), F.lit(None).cast("string").alias("pred")).checkpoint()
     bucket = F.pmod(F.xxhash64("start"), F.lit(1 + state.select("start").distinct().count() // STARTS_AT_ONCE)).alias("bucket")
