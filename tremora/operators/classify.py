@@ -8,6 +8,7 @@ missing from the training rows still gets a probability column (of zero).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -89,6 +90,13 @@ def fit_forest(
     return model
 
 
+def fit_forests_before(labeled: DataFrame, years: Sequence[int], at_once: int = 3) -> dict[int, PipelineModel]:
+    """For each year, a forest fitted on all earlier years. Fits run side by side, ``at_once`` at a time:
+    each alone leaves most of a cluster idle between its many short jobs."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(years, pool.map(lambda year: fit_forest(labeled.where(F.col("year") < year)), years)))
+
+
 def fit_logistic(train: DataFrame, features: Sequence[str] = CLASSIFIER_FEATURES, max_iter: int = 1000) -> PipelineModel:
     """Class-weighted multinomial logistic regression with an L2 penalty of strength 1/n."""
     data = _prepare(train, features)

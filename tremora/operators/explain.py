@@ -9,7 +9,8 @@ their cover fractions (Lundberg et al., 2020). Each leaf is therefore a product
 Shapley value for feature i is ``v_l (o_li - z_li) * integral_0^1 prod_{j != i}
 (z_lj + (o_lj - z_lj) u) du``. The integrand is a polynomial of degree below the number of
 features, so a Gauss-Legendre rule with enough nodes evaluates it exactly. Features absent from
-a path have ``o = z = 1`` and contribute nothing, so every leaf uses the same twelve players.
+a path have ``o = z = 1`` and contribute nothing. The row enters only through the ``o`` of the leaf's own
+features, so each leaf's values are tabulated by their combinations and looked up per row.
 
 Execution. The fitted trees are saved, their node table is read back as a DataFrame and
 reduced to per-leaf intervals and cover fractions (a model-sized table, broadcast once), and
@@ -95,30 +96,59 @@ def expected_values(trees: list[dict]) -> np.ndarray:
     return np.mean([t["v"].T @ np.prod(t["z"], axis=1) for t in trees], axis=0)
 
 
-def shap_values(trees: list[dict], x: np.ndarray) -> np.ndarray:
-    """Exact path-dependent Shapley values, shape (rows, features, classes), averaged over trees."""
+def _pattern_weights(z: np.ndarray) -> np.ndarray:
+    """Shapley weights (leaves x 2^features x features) of leaves with cover fractions ``z``.
+
+    Pattern p says by its bits which of the leaf's features a row satisfies.
+    """
+    leaves, m = z.shape
+    points, weights = np.polynomial.legendre.leggauss((m + 1) // 2 + 1)
+    satisfied = (np.arange(1 << m)[:, None] >> np.arange(m)) & 1
+    diff = satisfied[None] - z[:, None]
+    total = np.zeros_like(diff)
+    for u, w in zip((points + 1.0) / 2.0, weights / 2.0):
+        factor = z[:, None] + diff * u
+        ones = np.ones(factor.shape[:2] + (1,))
+        # products of the factors before and after each feature, so that feature is left out
+        before = np.cumprod(np.concatenate([ones, factor[..., :-1]], axis=2), axis=2)
+        after = np.concatenate([np.cumprod(factor[..., ::-1], axis=2)[..., ::-1][..., 1:], ones], axis=2)
+        total += w * before * after
+    return diff * total
+
+
+def shap_values(trees: list[dict], x: np.ndarray, rows_at_once: int = 4096) -> np.ndarray:
+    """Exact path-dependent Shapley values, shape (rows, features, classes), averaged over trees.
+
+    A leaf's values depend on a row only through the set of the leaf's own features that the row
+    satisfies. So they are computed once per leaf and set, and looked up for every row.
+    """
     n, d = x.shape
-    nodes, weights = np.polynomial.legendre.leggauss((d + 1) // 2 + 1)
-    us, ws = (nodes + 1.0) / 2.0, weights / 2.0
-    out = np.zeros((n, d, trees[0]["v"].shape[1]))
-    for t in trees:
-        lo, hi, z, v = t["lo"], t["hi"], t["z"], t["v"]
-        leaves = len(v)
-        step = max(1, 200_000 // max(1, leaves))
-        for s in range(0, n, step):
-            xs = x[s : s + step]
-            o = ((xs[:, None, :] > lo[None]) & (xs[:, None, :] <= hi[None])).astype(np.float64)
-            diff = o - z[None]
-            acc = np.zeros_like(diff)
-            for u, w in zip(us, ws):
-                fac = z[None] + diff * u
-                ones = np.ones(fac.shape[:2] + (1,))
-                # products of the factors before and after each feature, so feature i is left out
-                pre = np.cumprod(np.concatenate([ones, fac[..., :-1]], axis=2), axis=2)
-                suf = np.concatenate([np.cumprod(fac[..., ::-1], axis=2)[..., ::-1][..., 1:], ones], axis=2)
-                acc += w * pre * suf
-            out[s : s + step] += np.einsum("nlj,lc->njc", diff * acc, v)
-    return out / len(trees)
+    classes = trees[0]["v"].shape[1]
+    out = np.zeros((n, d * classes))
+    for tree in trees:
+        used = np.isfinite(tree["lo"]) | np.isfinite(tree["hi"])
+        sizes = used.sum(axis=1)
+        for m in np.unique(sizes[sizes > 0]):
+            same = np.flatnonzero(sizes == m)
+            for some in np.array_split(same, -(-len(same) * (m << m) // 2_000_000)):
+                features = np.nonzero(used[some])[1].reshape(-1, m)
+                lo, hi, z = (np.take_along_axis(tree[c][some], features, axis=1) for c in ("lo", "hi", "z"))
+                weights = _pattern_weights(z)
+                # What each leaf's value adds to the columns of feature and class.
+                values = np.zeros((m, len(some), d, classes))
+                for j in range(m):
+                    values[j, np.arange(len(some)), features[:, j]] = tree["v"][some]
+                values = values.reshape(m, len(some), -1)
+                for first in range(0, n, rows_at_once):
+                    part = x[first : first + rows_at_once]
+                    pattern = np.zeros((len(part), len(some)), np.int64)
+                    for j in range(m):
+                        value = part[:, features[:, j]]
+                        pattern |= ((value > lo[:, j]) & (value <= hi[:, j])).astype(np.int64) << j
+                    pattern += np.arange(len(some)) << m
+                    for j in range(m):
+                        out[first : first + rows_at_once] += weights[:, :, j].ravel()[pattern] @ values[j]
+    return out.reshape(n, d, classes) / len(trees)
 
 
 def _explainer(trees_bc, keys: Sequence[str], features: Sequence[str], labels: Sequence[str]):

@@ -19,8 +19,8 @@ from tremora.operators import riskmap as rmap
 from tremora.operators import zones
 from tremora.plans.core import catalog_of, labeled_of, panel_of
 from tremora.schemas import PANEL_KEYS
-from tremora.sources.models import load_isolation_forest, load_model, model_path, save_isolation_forest, save_model
-from tremora.sources.tables import read_table, table_version
+from tremora.sources.models import load_isolation_forest, load_model, model_path, save_isolation_forest, save_model, save_regimes
+from tremora.sources.tables import publish, read_table, table_version
 
 _MODELS: dict[tuple, object] = {}
 
@@ -73,14 +73,21 @@ def sample_panel_rows_job(spark: SparkSession, data_dir: str, n: int = 300, seed
 
 def train_risk_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-year predictions of the forest, with a probability per class."""
-    pred = _test_predictions(spark, data_dir, risk_forest(spark, data_dir))
-    return pred.select(*PRED_COLUMNS, *PROB_COLUMNS)
+    forest = risk_forest(spark, data_dir)
+    predicted = publish(_test_predictions(spark, data_dir, forest).select(*PRED_COLUMNS, *PROB_COLUMNS), "test-predictions")
+    publish(ev.evaluation(predicted), "forest-evaluation")
+    publish(ev.backtest(predicted, clf.TEST_FROM_YEAR), "forest-backtest")
+    publish(_impurity_importance(spark, forest), "forest-importance")
+    return predicted
+
+
+def _impurity_importance(spark: SparkSession, forest) -> DataFrame:
+    return spark.createDataFrame(clf.feature_importance(forest), "feature string, importance double")
 
 
 def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of the twelve features, ranked (ties by name)."""
-    imp = clf.feature_importance(risk_forest(spark, data_dir))
-    df = spark.createDataFrame(imp, "feature string, importance double")
+    df = _impurity_importance(spark, risk_forest(spark, data_dir))
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature"))).cast("int"))
 
 
@@ -109,7 +116,7 @@ def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "majority": majority_baseline_job(spark, data_dir),
         "logistic": fit_logistic_baseline_job(spark, data_dir),
         "tree": fit_tree_baseline_job(spark, data_dir),
-        "forest": train_risk_forest_job(spark, data_dir),
+        "forest": _test_predictions(spark, data_dir, risk_forest(spark, data_dir)),
     }
     return ev.compare_models(preds)
 
@@ -120,8 +127,10 @@ def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_risk_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest predictions for all panel rows keyed by hexagon for mapping."""
-    return rmap.build_risk_map(scored_panel(spark, data_dir))
+    """Forest predictions for all panel rows keyed by hexagon for mapping; reports the top zones."""
+    risk_map = publish(rmap.build_risk_map(scored_panel(spark, data_dir)), "risk-map")
+    publish(rmap.top_risk_zones(risk_map, read_table(spark, data_dir, "zone_boxes")), "top-risk-zones")
+    return risk_map
 
 
 def score_scenarios_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +143,20 @@ def score_scenarios_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def importance_tables(spark: SparkSession, data_dir: str, attributions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write mean absolute attributions by class, and their comparison with impurity importance."""
+    by_class = publish(exp.global_importance(attributions), "global-importance")
+    impurity = _impurity_importance(spark, risk_forest(spark, data_dir)).withColumnRenamed("importance", "rf_gini_importance")
+    return by_class, publish(exp.compare_importances(impurity, by_class), "importance-comparison")
+
+
 def explain_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact tree Shapley values of the forest's class probabilities for every test row."""
     _, test = clf.split_by_year(labeled_of(spark, data_dir))
     attr, _ = exp.attribute_predictions(spark, risk_forest(spark, data_dir), test, PANEL_KEYS)
-    return attr.select(*PANEL_KEYS, "class", "feature", "feature_value", "shap_value")
+    attr = publish(attr.select(*PANEL_KEYS, "class", "feature", "feature_value", "shap_value"), "attributions")
+    importance_tables(spark, data_dir, attr)
+    return attr
 
 
 def explain_scenarios_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,11 +178,20 @@ def standardize_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.select("grid_lat", "grid_lon", *[f"{c}_z" for c in clu.PROFILE_COLUMNS])
 
 
-def cluster_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four seismic regimes by k-means on standardized profiles, ranked by activity."""
+def regimes_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The written clusters, and where their scaler statistics and centroids are saved."""
     profiles = clu.region_profiles(panel_of(spark, data_dir)).cache()
-    out, _, _ = clu.cluster_regions(profiles)
-    return out
+    clusters, stats, model = clu.cluster_regions(profiles)
+    clusters = publish(clusters, "clusters")
+    profiles.unpersist()
+    return clusters, save_regimes(spark, stats, model.clusterCenters(), model_path(spark, "regimes"))
+
+
+def cluster_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four seismic regimes by k-means on standardized profiles, ranked by activity; reports their profiles."""
+    clusters, _ = regimes_of(spark, data_dir)
+    publish(clu.cluster_summary(clusters.where("cluster is not null")), "regimes")
+    return clusters
 
 
 def sweep_cluster_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +214,11 @@ def isolation_forest(spark: SparkSession, data_dir: str):
 
 
 def detect_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolation-forest scores for all panel rows, the most isolated 1% flagged."""
+    """Isolation-forest scores for all panel rows, the most isolated 1% flagged, as a written table."""
+    return publish(anomalies_of(spark, data_dir), "anomalies")
+
+
+def anomalies_of(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes, psi, offset = isolation_forest(spark, data_dir)
     panel = panel_of(spark, data_dir)
     flagged = ano.apply_offset(ano.score_isolation(nodes, psi, panel), offset)

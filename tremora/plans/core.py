@@ -1,7 +1,8 @@
 """Jobs over the raw feed: catalog, panel, labels and their reports.
 
 Each ``*_job(spark, data_dir)`` reads the tables it needs from ``data_dir`` and returns a
-DataFrame; nothing is collected except scalar thresholds.
+DataFrame; nothing is collected except scalar thresholds. Tables and reports that a job leaves go
+below the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from tremora.operators import catalog as cat
 from tremora.operators import labels as lab
 from tremora.operators import panel as pan
 from tremora.session import use_utc
-from tremora.sources.tables import read_quake_feed
+from tremora.sources.tables import publish, read_quake_feed
 
 TEST_FROM_YEAR = 2019
 
@@ -35,17 +36,21 @@ def labeled_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw feed -> cleaned earthquake catalog (times parsed, UTC date parts)."""
-    return catalog_of(spark, data_dir)
+    catalog = publish(catalog_of(spark, data_dir), "catalog")
+    publish(cat.null_profile(catalog, cat.CATALOG_COLUMNS), "missing-values")
+    return catalog
 
 
 def build_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog -> cell-by-year panel of trailing history and next-year targets."""
-    return panel_of(spark, data_dir)
+    return publish(panel_of(spark, data_dir), "panel")
 
 
 def label_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel -> risk score and Low / Medium / High label per row."""
-    return labeled_of(spark, data_dir)
+    """Panel -> risk score and Low / Medium / High label per row; reports what stands behind each label."""
+    labeled = publish(labeled_of(spark, data_dir), "labeled")
+    publish(lab.label_distribution(labeled), "labels")
+    return labeled
 
 
 def catalog_null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

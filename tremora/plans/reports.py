@@ -6,37 +6,31 @@ Tables and models that a report leaves for later use go below the shared checkpo
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.operators import anomaly as ano
+from tremora.operators import catalog as cat
 from tremora.operators import classify as clf
 from tremora.operators import cluster as clu
 from tremora.operators import evaluate as ev
+from tremora.operators import explain as exp
 from tremora.operators import labels as lab
 from tremora.operators import panel as pan
 from tremora.operators import riskmap as rmap
 from tremora.operators import zones
 from tremora.operators.hexgrid import hex_geometry, hex_of
-from tremora.plans.analytics import PROB_COLUMNS, build_risk_map_job, detect_anomalies_job, isolation_forest, risk_forest, scored_panel
+from tremora.operators.revisions import latest_event_versions
+from tremora.plans.analytics import PROB_COLUMNS, anomalies_of, importance_tables, isolation_forest, regimes_of, risk_forest, scored_panel
 from tremora.plans.core import catalog_of, labeled_of, panel_of
-from tremora.schemas import HISTORY_FEATURES, PANEL_KEYS
-from tremora.session import shared_dir
-from tremora.sources.models import load_regimes, model_path, save_regimes
-from tremora.sources.tables import read_table, write_stage
+from tremora.schemas import CLASSIFIER_FEATURES, HISTORY_FEATURES, MODEL_LABELS, PANEL_KEYS
+from tremora.sources.models import load_regimes
+from tremora.sources.tables import publish, read_quake_feed, read_table
 
 # The pivot year of a forecast: the last year of the catalog.
 LAST_YEAR = 2025
 
 
-def _published(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    path = f"{shared_dir(spark)}/tremora-reports/{name}-{uuid.uuid4().hex}"
-    write_stage(table, path)
-    return spark.read.parquet(path)
-
-
 def label_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share of each risk label, with the next-year activity behind it."""
     return lab.label_distribution(labeled_of(spark, data_dir))
@@ -56,7 +50,7 @@ def evaluate_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Its labels of the landmark cases are written beside the expected ones.
     """
     scored = scored_panel(spark, data_dir)
-    _published(spark, ev.validate_landmarks(scored, read_table(spark, data_dir, "landmark_cases")), "landmarks")
+    publish(ev.validate_landmarks(scored, read_table(spark, data_dir, "landmark_cases")), "landmarks")
     known = scored.where("risk_label is not null and predicted_risk_label is not null")
     test = ev.evaluation(known.where(F.col("year") >= clf.TEST_FROM_YEAR))
     backtest = ev.evaluation(known.where(F.col("year") == clf.TEST_FROM_YEAR))
@@ -65,7 +59,7 @@ def evaluate_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_forest_risk_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hexagons to which the forest gives the highest mean probability of high risk."""
-    return rmap.top_risk_zones(build_risk_map_job(spark, data_dir), read_table(spark, data_dir, "zone_boxes"))
+    return rmap.top_risk_zones(rmap.build_risk_map(scored_panel(spark, data_dir)), read_table(spark, data_dir, "zone_boxes"))
 
 
 def forecast_next_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +74,12 @@ def forecast_next_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
         *PROB_COLUMNS,
         ev.threat_index(F.col("predicted_prob_High"), F.col("predicted_prob_Medium")).alias("threat_index"),
     )
-    return _published(spark, forecast, "forecast")
+    return publish(forecast, "forecast")
 
 
 def report_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flagged region-years, most anomalous first, with severity and known event."""
-    found = ano.detected_anomalies(detect_anomalies_job(spark, data_dir))
+    found = ano.detected_anomalies(anomalies_of(spark, data_dir))
     position = F.row_number().over(Window.orderBy("anomaly_score", *PANEL_KEYS)).alias("position")
     listed = zones.tag_known_events(found.select(position, "*"), read_table(spark, data_dir, "notable_quakes"))
     return listed.select("position", *PANEL_KEYS, "anomaly_score", "severity", "eq_count_3yr", "max_mag_3yr", "mean_depth_3yr", "reference")
@@ -93,7 +87,7 @@ def report_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_yearly_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-years and flagged ones per seismic zone and year."""
-    named = zones.tag_regions(detect_anomalies_job(spark, data_dir), read_table(spark, data_dir, "zone_boxes"))
+    named = zones.tag_regions(anomalies_of(spark, data_dir), read_table(spark, data_dir, "zone_boxes"))
     return named.groupBy("zone_name", "year").agg(
         F.count("*").alias("region_years"), F.count_if(F.col("anomaly_flag") == -1).alias("flagged")
     )
@@ -109,8 +103,47 @@ def screen_scenarios_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_assignments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's named regime, checked against the saved centroids."""
-    clusters, stats, model = clu.cluster_regions(clu.region_profiles(panel_of(spark, data_dir)).cache())
-    saved = save_regimes(spark, stats, model.clusterCenters(), model_path(spark, "regimes"))
+    clusters, saved = regimes_of(spark, data_dir)
     checked = clu.check_assignments(clusters, *load_regimes(spark, saved))
-    _published(spark, clu.cluster_summary(clusters.where("cluster is not null")), "regimes")
+    publish(clu.cluster_summary(clusters.where("cluster is not null")), "regimes")
     return checked
+
+
+def forest_importance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives the forest: mean absolute attribution per class beside impurity importance."""
+    _, test = clf.split_by_year(labeled_of(spark, data_dir))
+    attributions, _ = exp.attribute_predictions(spark, risk_forest(spark, data_dir), test, PANEL_KEYS)
+    by_class, compared = importance_tables(spark, data_dir, attributions.where("shap_value is not null"))
+    classes = [f"mean_abs_shap_{label}" for label in MODEL_LABELS]
+    return compared.join(by_class.select("feature", *classes), "feature").select("feature", "mean_abs_shap", *classes, "rf_gini_importance", "rf_rank", "shap_rank")
+
+
+def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of a forest fitted before each test year on all earlier years, beside the majority label's."""
+    known = labeled_of(spark, data_dir).where(~clf.any_null([*CLASSIFIER_FEATURES, "risk_label"])).cache()
+    years = [r.year for r in known.where(F.col("year") >= clf.TEST_FROM_YEAR).select("year").distinct().orderBy("year").collect()]
+    forests = clf.fit_forests_before(known, years)
+    predicted, majority = {}, {}
+    for year, forest in forests.items():
+        test = known.where(F.col("year") == year)
+        predicted[str(year)] = clf.predict_risk(forest, test)
+        majority[str(year)] = ev.majority_baseline(known.where(F.col("year") < year), test)
+    rows = known.groupBy("year").count()
+    sizes = rows.select("year", F.coalesce(F.sum("count").over(Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("train_rows"), F.col("count").alias("test_rows"))
+    of_majority = ev.compare_models(majority).select(F.col("model").cast("int").alias("year"), F.col("accuracy").alias("majority_accuracy"))
+    of_forest = ev.compare_models(predicted).select(F.col("model").cast("int").alias("year"), "accuracy", "macro_f1")
+    return sizes.join(of_majority, "year").join(of_forest, "year").select("year", "train_rows", "test_rows", "majority_accuracy", "accuracy", "macro_f1")
+
+
+def relabel_current_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which risk labels change when revisions and repeated deliveries of an event count once."""
+    feed = read_quake_feed(spark, data_dir)
+
+    def labels(name: str, labeled: DataFrame) -> DataFrame:
+        columns = {"eq_count_1yr": "count", "target_hrs": "hrs", "risk_label": "label"}
+        return labeled.select(*PANEL_KEYS, *[F.col(c).alias(f"{name}_{short}") for c, short in columns.items()])
+
+    current = lab.label_panel(pan.build_panel(cat.clean_catalog(latest_event_versions(feed).drop("versions"))).cache())
+    both = labels("feed", labeled_of(spark, data_dir)).join(labels("current", current), list(PANEL_KEYS), "left")
+    pairs = [f"{name}_{c}" for c in ("count", "hrs", "label") for name in ("feed", "current")]
+    return both.select(*PANEL_KEYS, *pairs, (~F.col("feed_label").eqNullSafe(F.col("current_label"))).alias("changed"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tremora.operators import routing as rt
 from tremora.operators.hexgrid import hex_of
+from tremora.plans.analytics import scored_panel
+from tremora.session import ensure_checkpoint_dir
 from tremora.sources.tables import read_table, table_version
 
 
@@ -107,3 +109,15 @@ def compare_routes_job(spark: SparkSession, data_dir: str, risk: DataFrame, risk
     steps = rt.route_steps(keyed, risk, keys=keys)
     profiles = rt.route_risk_profile(steps, keyed, keys=keys)
     return rt.compare_routes(profiles)
+
+
+def plan_routes_on_forest_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest and safest route of every valid request, over the risk that the fitted forest predicts."""
+    ensure_checkpoint_dir(spark)
+    risk = rt.cell_risk(scored_panel(spark, data_dir)).checkpoint()
+    keys = ("year", "origin", "destination", "mode")
+    found = searched_routes(spark, data_dir, risk, risk_key="forest")
+    steps = rt.route_steps(found, risk, keys=keys).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("step", "risk"))).alias("steps"))
+    routes = found.join(steps, list(keys), "left").withColumn("risks", F.col("steps.risk"))
+    requests = valid_requests(spark, data_dir).select("request_id", "year", "origin", "destination")
+    return requests.join(routes, ["year", "origin", "destination"]).select("request_id", "year", "mode", "path", "risks", "cost", "distance_km")

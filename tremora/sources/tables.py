@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora import schemas
+from tremora.session import shared_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -72,6 +75,13 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     writer.save(path)
 
 
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Write a table or report to a new folder below the shared checkpoint folder; returns what was written."""
+    path = f"{shared_dir(df.sparkSession)}/tremora-reports/{name}-{uuid.uuid4().hex}"
+    write_stage(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _STAGE_SCHEMAS = {
     "catalog": schemas.CATALOG,
     "panel": schemas.PANEL,
