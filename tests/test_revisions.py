@@ -51,3 +51,17 @@ def test_batches_in_any_order_and_reruns(spark):
             revisions.upsert_events(spark, table, rows.filter(F.col("part") == i).drop("part"), f"batch-{i}")
         again = revisions.upsert_events(spark, table, rows.filter(F.col("part") == order[0]).drop("part"), f"batch-{order[0]}")
         assert as_dict(again) == expected
+
+
+def test_small_batches_rewrite_few_buckets(spark, tmp_path):
+    table = str(tmp_path / "events")
+    rows = feed(spark).withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(99)))).withColumn("event_code", F.concat("event_code", "i")).drop("i")
+    whole = revisions.upsert_events(spark, table, rows, "first", buckets=16)
+    assert whole.count() == 400 and len(list(tmp_path.glob("events/data/v=00000001/bucket=*"))) == 16
+    late = rows.where("event_code = 'us17'").withColumn("updated", F.lit(T(2030, 1, 1))).withColumn("mag", F.lit(1.5))
+    for _ in range(2):  # the second run changes nothing
+        found = as_dict(revisions.upsert_events(spark, table, late, "second"))
+        assert len(found) == 400 and found["us17"]["mag"] == 1.5 and found["us17"]["versions"] == 6
+    assert len(list(tmp_path.glob("events/data/v=00000002/bucket=*"))) == 1
+    assert not (tmp_path / "events/data/v=00000003").exists()
+    assert revisions.upsert_events(spark, table, late.limit(0), "nothing").count() == 400

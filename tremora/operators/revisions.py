@@ -9,11 +9,16 @@ upsert records its batch id, so re-running a batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tremora.schemas import FEED
 
+LOG_SCHEMA = "version int, batch_id string, buckets int, rewritten array<int>"
 FEED_COLUMNS = [f.name for f in FEED.fields]
 ORDER = ["updated", "mag", "time"] + [c for c in FEED_COLUMNS if c not in ("updated", "mag", "time", "event_code")]
 
@@ -37,34 +42,56 @@ def latest_event_versions(feed: DataFrame) -> DataFrame:
     return merge_versions(with_versions(feed))
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> int:
+def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(f"{table_dir}/_log").agg(F.max("version").alias("v")).first()
-    except Exception as err:  # no log yet: an empty table
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return 0
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{table_dir}/_log")
+    except AnalysisException as err:  # no log yet: an empty table
+        if "PATH_NOT_FOUND" in str(err):
+            return None
         raise
-    return int(row["v"] or 0)
+
+
+def _bucket_paths(log: DataFrame, table_dir: str) -> dict[int, str]:
+    """Where the current rows of each bucket lie: in the latest version that rewrote it."""
+    latest = log.select("version", F.explode("rewritten").alias("bucket")).groupBy("bucket").agg(F.max("version").alias("version"))
+    return {r.bucket: f"{table_dir}/data/v={r.version:08d}/bucket={r.bucket}" for r in latest.collect()}
+
+
+def _read(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    paths = list(paths)
+    schema = StructType([*FEED.fields, StructField("versions", LongType())])
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    v = _latest_version(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/data/v={v:08d}") if v else None
+    """The table's current rows; None before the first upsert."""
+    log = _log(spark, table_dir)
+    return None if log is None else _read(spark, _bucket_paths(log, table_dir).values())
 
 
-def upsert_events(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str) -> DataFrame:
+def upsert_events(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str, buckets: int = 256) -> DataFrame:
     """Merge a batch of feed rows into the event table at ``table_dir``, keyed by event_code.
 
-    Each upsert writes a new table version and appends (version, batch_id) to the table's log;
-    a batch id already in the log is skipped, which makes re-running a batch a no-op."""
-    v = _latest_version(spark, table_dir)
-    if v:
-        seen = spark.read.parquet(f"{table_dir}/_log").filter(F.col("batch_id") == batch_id).limit(1).count()
-        if seen:
+    Rows lie in buckets by a hash of their event code; the first upsert sets the number of
+    buckets. Only buckets that the batch touches are read and written again, into a new
+    version's folder. One row appended to the table's log then makes all of them current at
+    once. A batch id that is already in the log is skipped, so re-running a batch changes nothing.
+    """
+    log = _log(spark, table_dir)
+    version, paths = 0, {}
+    if log is not None:
+        state = log.agg(F.max("version"), F.max("buckets"), F.max(F.col("batch_id") == batch_id)).first()
+        version, buckets, done = state
+        if done:
             return read_event_table(spark, table_dir)
-    current = read_event_table(spark, table_dir)
-    incoming = with_versions(batch)
-    merged = merge_versions(incoming if current is None else current.unionByName(incoming))
-    merged.write.mode("overwrite").parquet(f"{table_dir}/data/v={v + 1:08d}")
-    spark.createDataFrame([(v + 1, batch_id)], "version int, batch_id string").write.mode("append").parquet(f"{table_dir}/_log")
+        paths = _bucket_paths(log, table_dir)
+    bucket = F.pmod(F.xxhash64("event_code"), F.lit(buckets)).cast("int")
+    incoming = merge_versions(with_versions(batch)).persist()
+    touched = sorted(r.bucket for r in incoming.select(bucket.alias("bucket")).distinct().collect())
+    current = _read(spark, [paths[b] for b in touched if b in paths])
+    merged = merge_versions(current.unionByName(incoming)).withColumn("bucket", bucket)
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/data/v={version + 1:08d}")
+    incoming.unpersist()
+    entry = spark.createDataFrame([(version + 1, batch_id, buckets, touched)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{table_dir}/_log")
     return read_event_table(spark, table_dir)
