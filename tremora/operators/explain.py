@@ -192,8 +192,8 @@ def attribute_predictions(
     complete = df.filter(~any_null(features)).select(
         *[F.col(k).alias(t) for k, t in zip(keys, tmp_keys)], *[F.col(c).cast("double").alias(c) for c in features]
     )
-    # Spread rows over all task slots: the work is per row and heavy.
-    complete = complete.repartition(max(2 * spark.sparkContext.defaultParallelism, 1))
+    # One part per task slot at least: each part tabulates the leaves once, then looks its rows up.
+    complete = complete.repartition(max(spark.sparkContext.defaultParallelism, 1))
     out = complete.mapInPandas(_explainer(bc, tmp_keys, features, labels), schema)
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("feature_value")) for c in features])).alias("_value")
     unexplained = (

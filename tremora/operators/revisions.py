@@ -69,7 +69,7 @@ def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if log is None else _read(spark, _bucket_paths(log, table_dir).values())
 
 
-def upsert_events(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str, buckets: int = 256) -> DataFrame:
+def upsert_events(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str, buckets: int = 64) -> DataFrame:
     """Merge a batch of feed rows into the event table at ``table_dir``, keyed by event_code.
 
     Rows lie in buckets by a hash of their event code; the first upsert sets the number of
