@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tremora.functions.expressions import haversine_km_py
 from tremora.operators import declustering as dec
@@ -62,11 +61,10 @@ def test_no_events(spark):
     assert dec.decluster(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_recurrence_follows_from_the_mean_magnitude(spark, data_root):
+def test_recurrence_follows_from_the_mean_magnitude(spark):
     boxes = spark.createDataFrame([(1, "east", 30.0, 40.0, 140.0, 150.0), (2, "east", 20.0, 30.0, 140.0, 150.0)], "priority int, zone_name string, lat_min double, lat_max double, lon_min double, lon_max double")
     rows = [("a", 35.0, 145.0, 4.0), ("b", 25.0, 145.0, 6.0), ("c", 25.0, 145.0, 5.0), ("d", 35.0, 145.0, 3.9), ("e", 0.0, 0.0, 4.5)]
-    years = spark.range(1).select(F.lit(10).alias("years"))
-    got = {(r.zone_name, r.min_mag): r for r in dec.zone_recurrence(spark.createDataFrame(rows, "event_code string, latitude double, longitude double, mag double"), boxes, years).collect()}
+    got = {(r.zone_name, r.min_mag): r for r in dec.zone_recurrence(spark.createDataFrame(rows, "event_code string, latitude double, longitude double, mag double"), boxes, 10).collect()}
     assert len(got) == 8 and [got["east", m].observed for m in (5.0, 6.0, 7.0, 8.0)] == [2, 1, 0, 0]
     b = math.log10(math.e) / (5.0 - 3.95)
     assert math.isclose(got["east", 6.0].b_value, b) and math.isclose(got["east", 6.0].yearly_rate, 0.3 * 10 ** (-2 * b))

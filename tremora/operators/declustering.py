@@ -26,8 +26,8 @@ from tremora.session import ensure_checkpoint_dir, ship_code
 
 # Lower magnitude bounds of the levels: each holds about ten times the events of the one before.
 LEVELS = (6.0, 5.0, float("-inf"))
-BLOCK_DEGREES = 4
-BLOCK_DAYS = 365
+BLOCK_DEGREES = 6
+BLOCK_DAYS = 3 * 365
 DAY_MICROS = 86_400_000_000
 
 CATALOG_FLOOR = 4.0
@@ -114,12 +114,14 @@ def _decide_block(rows: pd.DataFrame) -> pd.DataFrame:
 def _mainshocks(level: DataFrame) -> DataFrame:
     """The mainshocks among events that no stronger level has claimed."""
     ship_code()
+    # A stated number of partitions keeps small rounds on all cores.
+    tasks = int(level.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     state = level.select(*_POINT, F.lit(None).cast("boolean").alias("mainshock"))
     while True:
         own = reduce(lambda a, b: a & b, [F.col(b) == F.col(f"own_{b}") for b in _BLOCK])
         placed = _with_own_block(state).withColumnsRenamed({b: f"own_{b}" for b in _BLOCK})
         copies = _with_reached_blocks(placed).withColumn("own", own).select(*_BLOCK, *_POINT, "mainshock", "own")
-        decided = copies.groupBy(*_BLOCK).applyInPandas(_decide_block, _DECIDED)
+        decided = copies.repartition(tasks, *_BLOCK).groupBy(*_BLOCK).applyInPandas(_decide_block, _DECIDED)
         state = decided.where("mainshock is null or mainshock").checkpoint()
         if state.where("mainshock is null").isEmpty():
             return state.select(*_POINT)
@@ -154,12 +156,12 @@ def decluster(events: DataFrame) -> DataFrame:
     return found.select(*columns, role.alias("role"), "main_code", "days", "km")
 
 
-def zone_recurrence(mainshocks: DataFrame, boxes: DataFrame, years: DataFrame) -> DataFrame:
+def zone_recurrence(mainshocks: DataFrame, boxes: DataFrame, years: int) -> DataFrame:
     """Observed and expected mainshocks per seismic zone from magnitudes 5, 6, 7 and 8 up.
 
     The b-value, by which rates fall with magnitude, is the maximum-likelihood estimate from the
-    zone's mean magnitude. Zones without a mainshock have no row. ``years`` has one row with the
-    catalog's length in ``years``.
+    zone's mean magnitude. Zones without a mainshock have no row. ``years`` is the
+    length of the catalog.
     """
     strong = add_cell(mainshocks.where(F.col("mag") >= CATALOG_FLOOR))
     placed = tag_regions(strong.select("grid_lat", "grid_lon", "mag"), boxes)
@@ -167,10 +169,9 @@ def zone_recurrence(mainshocks: DataFrame, boxes: DataFrame, years: DataFrame) -
     zones = placed.groupBy("zone_name").agg(F.count("*").alias("n"), F.avg(exact_decimal("mag")).cast("double").alias("mean_mag"), *counts)
     bands = F.array(*[F.struct(F.lit(m).alias("min_mag"), F.col(f"from_{i}").alias("observed")) for i, m in enumerate(RECURRENCE_MAGNITUDES)])
     b_value = F.log10(F.exp(F.lit(1.0))) / (F.col("mean_mag") - (CATALOG_FLOOR - MAGNITUDE_STEP / 2))
-    rate = F.col("n") / F.col("years") * F.pow(F.lit(10.0), -F.col("b_value") * (F.col("min_mag") - CATALOG_FLOOR))
+    rate = F.col("n") / F.lit(years) * F.pow(F.lit(10.0), -F.col("b_value") * (F.col("min_mag") - CATALOG_FLOOR))
     return (
-        zones.crossJoin(F.broadcast(years))
-        .select("zone_name", "n", "years", b_value.alias("b_value"), F.inline(bands))
+        zones.select("zone_name", "n", b_value.alias("b_value"), F.inline(bands))
         .withColumn("yearly_rate", rate)
         .select("zone_name", "min_mag", "observed", "b_value", "yearly_rate", (1 / F.col("yearly_rate")).alias("return_years"))
     )

@@ -26,5 +26,6 @@ def decluster_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_recurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seismic zone, how many years pass on average between mainshocks of magnitude 5, 6, 7 or 8."""
     mainshocks = decluster_catalog_job(spark, data_dir).where("role = 'mainshock'")
-    years = catalog_of(spark, data_dir).agg((F.max("year") - F.min("year") + 1).alias("years"))
+    first, last = catalog_of(spark, data_dir).agg(F.min("year"), F.max("year")).first()
+    years = last - first + 1 if first is not None else 0
     return zone_recurrence(mainshocks, read_table(spark, data_dir, "zone_boxes"), years)
