@@ -9,12 +9,12 @@ upsert records its batch id, so re-running a batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tremora.schemas import FEED
 
@@ -69,6 +69,15 @@ def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if log is None else _read(spark, _bucket_paths(log, table_dir).values())
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("event_code"), F.lit(buckets)).cast("int")
+
+
+def _commit(spark: SparkSession, table_dir: str, version: int, batch_id: str, buckets: int, rewritten: list[int]) -> None:
+    entry = spark.createDataFrame([(version, batch_id, buckets, rewritten)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{table_dir}/_log")
+
+
 def upsert_events(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: str, buckets: int = 64) -> DataFrame:
     """Merge a batch of feed rows into the event table at ``table_dir``, keyed by event_code.
 
@@ -85,13 +94,44 @@ def upsert_events(spark: SparkSession, table_dir: str, batch: DataFrame, batch_i
         if done:
             return read_event_table(spark, table_dir)
         paths = _bucket_paths(log, table_dir)
-    bucket = F.pmod(F.xxhash64("event_code"), F.lit(buckets)).cast("int")
+    bucket = _bucket(buckets)
     incoming = merge_versions(with_versions(batch)).persist()
     touched = sorted(r.bucket for r in incoming.select(bucket.alias("bucket")).distinct().collect())
     current = _read(spark, [paths[b] for b in touched if b in paths])
     merged = merge_versions(current.unionByName(incoming)).withColumn("bucket", bucket)
     merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/data/v={version + 1:08d}")
     incoming.unpersist()
-    entry = spark.createDataFrame([(version + 1, batch_id, buckets, touched)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{table_dir}/_log")
+    _commit(spark, table_dir, version + 1, batch_id, buckets, touched)
     return read_event_table(spark, table_dir)
+
+
+def refresh_derived(spark: SparkSession, table_dir: str, derived_dir: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring the table at ``derived_dir`` up to date with the event table at ``table_dir``.
+
+    ``derive`` turns event records into rows that keep their ``event_code``. Only buckets written since
+    the last refresh are derived again. A refresh that stopped half-way is made good by the next one.
+    """
+    log, done = _log(spark, table_dir), _log(spark, derived_dir)
+    if log is None:
+        return
+    last = done.agg(F.max("version")).first()[0] if done is not None else 0
+    newer = log.where(F.col("version") > last)
+    version, buckets = newer.agg(F.max("version"), F.max("buckets")).first()
+    if version is None:
+        return
+    changed = sorted(r.bucket for r in newer.select(F.explode("rewritten").alias("bucket")).distinct().collect())
+    paths = _bucket_paths(log, table_dir)
+    rows = derive(_read(spark, [paths[b] for b in changed])).withColumn("bucket", _bucket(buckets))
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{derived_dir}/data/v={version:08d}")
+    _commit(spark, derived_dir, version, "refresh", buckets, changed)
+
+
+def read_derived(spark: SparkSession, derived_dir: str, schema: StructType) -> DataFrame:
+    """Current rows of a table that :func:`refresh_derived` keeps; none before its first refresh."""
+    log = _log(spark, derived_dir)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    current = log.select("version", F.explode("rewritten").alias("bucket")).groupBy("bucket").agg(F.max("version").alias("v"))
+    placed = StructType([*schema.fields, StructField("v", IntegerType()), StructField("bucket", IntegerType())])
+    rows = spark.read.schema(placed).parquet(f"{derived_dir}/data")
+    return rows.join(current, ["v", "bucket"], "left_semi").select(*schema.names)

@@ -8,9 +8,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tremora.operators import revisions
+from tremora.plans.analytics import build_risk_map_job
 from tremora.session import shared_dir
-from tremora.sources.tables import read_quake_feed, table_path
-from tremora.streaming import ingest
+from tremora.sources.tables import read_quake_feed, read_table, table_path
+from tremora.streaming import event_risk, ingest
 
 
 def _fresh(spark: SparkSession, name: str) -> str:
@@ -41,3 +42,10 @@ def stream_cell_year_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def stream_event_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the feed and set each current earthquake beside the risk forecast for its cell and year."""
+    risk_map = build_risk_map_job(spark, data_dir)
+    out, ckpt = _fresh(spark, "event-risk"), _fresh(spark, "event-risk-checkpoint")
+    boxes = read_table(spark, data_dir, "zone_boxes")
+    event_risk.stream_event_risk(spark, table_path(data_dir, "quake_feed"), risk_map, boxes, out, ckpt).awaitTermination()
+    return event_risk.read_event_risk(spark, out)

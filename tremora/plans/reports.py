@@ -109,11 +109,16 @@ def cluster_assignments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked
 
 
-def forest_importance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What drives the forest: mean absolute attribution per class beside impurity importance."""
+def forest_importance_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written importance tables of the fitted forest: attributions by class, and their comparison with impurity."""
     _, test = clf.split_by_year(labeled_of(spark, data_dir))
     attributions, _ = exp.attribute_predictions(spark, risk_forest(spark, data_dir), test, PANEL_KEYS)
-    by_class, compared = importance_tables(spark, data_dir, attributions.where("shap_value is not null"))
+    return importance_tables(spark, data_dir, attributions.where("shap_value is not null"))
+
+
+def forest_importance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives the forest: mean absolute attribution per class beside impurity importance."""
+    by_class, compared = forest_importance_tables(spark, data_dir)
     classes = [f"mean_abs_shap_{label}" for label in MODEL_LABELS]
     return compared.join(by_class.select("feature", *classes), "feature").select("feature", "mean_abs_shap", *classes, "rf_gini_importance", "rf_rank", "shap_rank")
 

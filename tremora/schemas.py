@@ -95,6 +95,75 @@ LABELED = StructType(
     + [StructField("target_hrs", DoubleType(), True), StructField("risk_label", StringType(), True)]
 )
 
+ANOMALIES = StructType(PANEL.fields + _schema(("anomaly_flag", IntegerType()), ("anomaly_score", DoubleType())).fields)
+
+REGION_CLUSTERS = _schema(
+    ("grid_lat", IntegerType()),
+    ("grid_lon", IntegerType()),
+    ("avg_annual_count", DoubleType()),
+    ("max_magnitude", DoubleType()),
+    ("avg_magnitude", DoubleType()),
+    ("avg_depth", DoubleType()),
+    ("avg_energy", DoubleType()),
+    ("cluster", IntegerType()),
+    ("activity_rank", IntegerType()),
+)
+
+RISK_MAP = _schema(
+    ("hex_cell", StringType()),
+    ("grid_lat", IntegerType()),
+    ("grid_lon", IntegerType()),
+    ("year", IntegerType()),
+    ("actual_hrs", DoubleType()),
+    ("actual_risk_label", StringType()),
+    ("predicted_risk_label", StringType()),
+    ("predicted_prob_High", DoubleType()),
+    ("predicted_prob_Low", DoubleType()),
+    ("predicted_prob_Medium", DoubleType()),
+    ("eq_count_3yr", LongType()),
+    ("seismic_energy_3yr", DoubleType()),
+    ("mean_depth_3yr", DoubleType()),
+)
+
+EVENT_RISK = _schema(
+    ("event_code", StringType()),
+    ("time", TimestampType()),
+    ("mag", DoubleType()),
+    ("grid_lat", IntegerType()),
+    ("grid_lon", IntegerType()),
+    ("zone_name", StringType()),
+    ("forecast_label", StringType()),
+    ("forecast_prob_high", DoubleType()),
+)
+
+GLOBAL_IMPORTANCE = _schema(
+    ("feature", StringType()),
+    ("mean_abs_shap", DoubleType()),
+    ("mean_abs_shap_High", DoubleType()),
+    ("mean_abs_shap_Low", DoubleType()),
+    ("mean_abs_shap_Medium", DoubleType()),
+)
+
+IMPORTANCE_COMPARISON = _schema(
+    ("feature", StringType()),
+    ("rf_gini_importance", DoubleType()),
+    ("mean_abs_shap", DoubleType()),
+    ("rf_rank", IntegerType()),
+    ("shap_rank", IntegerType()),
+)
+
+# The stage tables by name, as they are written for other tools and read back.
+STAGES = {
+    "catalog": CATALOG,
+    "panel": PANEL,
+    "labeled": LABELED,
+    "anomalies": ANOMALIES,
+    "region_clusters": REGION_CLUSTERS,
+    "risk_map": RISK_MAP,
+    "global_importance": GLOBAL_IMPORTANCE,
+    "importance_comparison": IMPORTANCE_COMPARISON,
+}
+
 SCENARIOS = StructType(
     [StructField("scenario_id", LongType(), True)]
     + [f for f in PANEL.fields if f.name in CLASSIFIER_FEATURES]

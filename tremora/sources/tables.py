@@ -37,6 +37,19 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# CSV as spreadsheets and dashboards read it: quotes are doubled, spaces and line breaks kept, times
+# have microseconds. A missing value is an empty field, an empty text is "".
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+# A file whose texts hold line breaks is read by one task, so files stay below this many rows.
+_CSV_FILE_ROWS = 1_000_000
+
+
 def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a raw event feed, binding columns by name; extra columns are allowed and ignored.
 
@@ -66,10 +79,10 @@ def read_quake_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite a stage table; CSV gets a header row."""
+    """Overwrite a stage table; CSV gets a header row in every file."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**_CSV, emptyValue='""', maxRecordsPerFile=_CSV_FILE_ROWS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -82,19 +95,29 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_STAGE_SCHEMAS = {
-    "catalog": schemas.CATALOG,
-    "panel": schemas.PANEL,
-    "labeled": schemas.LABELED,
-}
+def read_stage(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read the stage table named ``table`` from ``path`` with its declared columns and types.
 
+    A missing folder and a CSV header with other columns are errors. All values come back from
+    CSV as :func:`write_stage` got them, empty texts apart from missing ones.
+    """
+    schema = schemas.STAGES[table]
+    reader = spark.read.format(fmt).schema(schema)
+    if fmt != "csv":
+        return reader.load(path)
+    # Spark tells an empty text from a missing value only by a text that stands for it while reading.
+    empty = uuid.uuid4().hex
+    rows = reader.options(**_CSV, emptyValue=empty, multiLine=True, enforceSchema=False, mode="FAILFAST").load(path)
+    texts = {f.name for f in schema.fields if f.dataType.typeName() == "string"}
+    return rows.select(*[F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in rows.columns])
 
-def read_stage(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stage table with its declared schema."""
-    schema = _STAGE_SCHEMAS.get(table)
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+
+def changed_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """One row: how many rows ``other`` has, and how many of either table lack an equal partner in the other.
+
+    Repeated rows count as often as they occur, and nulls are equal.
+    """
+    sides = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(-1)))
+    kinds = sides.groupBy(*one.columns).agg(F.sum("_side").alias("surplus"), F.count_if(F.col("_side") == -1).alias("rows"))
+    total = kinds.agg(F.sum("rows").alias("rows"), F.sum(F.abs("surplus")).alias("changed"))
+    return total.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "changed")])
