@@ -116,3 +116,19 @@ def test_less_similar_texts_are_linked_whatever_their_signatures(spark):
     texts = next(pair for pair in pairs if differing(pair) > 45)
     rows = near_duplicate_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "doc_id", "text", width=1, percent=40).collect()
     assert {r.component for r in rows} == {0}
+
+
+def test_unrelated_texts_of_common_words_are_not_compared(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(rng.sample(words, 20)) for _ in range(400)]  # each word stands in about 40 texts
+    texts.append(texts[0].replace("w", "W", 1) + " more")
+    shape = shingle_join.key_shape(80)
+    rows = [
+        (i, i, [int(k) for k in shingle_join.set_keys(grams, shape).view(np.int64)], *shingle_join.signature(grams).tolist())
+        for i, grams in enumerate(shingle_join.gram_sets(pa.array(texts), 1))
+    ]
+    sets = spark.createDataFrame(rows, "id long, node long, keys array<long>, sign_a long, sign_b long")
+    links = {(r.least, r.node) for r in shingle_join.likely_links(sets, 80).collect()}
+    assert (0, 400) in links
+    assert len(links) < 40

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import zlib
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +16,10 @@ from tremora.llm.shipping import ship_package
 from tremora.llm.tables import stored
 from tremora.llm.wordhash import NON_SPACE, hashed_words, keys, mix
 
-# Counters of the n-gram frequency sketch, which order n-grams from rare to frequent; and parts
-# in which tasks send them. More counters tell rare n-grams of a larger corpus apart.
-COUNTERS, PARTS = 1 << 22, 64
-# N-grams of up to FEW sets give their pairs. From SIGNED percent, those with signatures that differ
+# Keys of a set at most, as long as single hashes can do with so many; and the chance that two sets
+# which just reach the similarity share none.
+MOST_KEYS, LOST = 70, 1e-12
+# Keys of up to FEW sets give their pairs. From SIGNED percent, those with signatures that differ
 # in more than MOST_APART of 128 bits are dropped. Sets with a similarity of 0.8 differ in about 13
 # bits, and in more than 45 with a chance below 10^-12; unrelated large sets differ in about 64.
 # Less similar sets can differ in more, so all their pairs are compared.
@@ -115,31 +115,59 @@ def linked_sets(sets: list[np.ndarray], percent: int, half: int = 0) -> Iterator
             yield i, j
 
 
-def gram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
-    """Counters of all n-grams of all texts, each n-gram in the counter of its hash.
+def key_shape(percent: int) -> tuple[int, int]:
+    """How many keys a set gets, and from how many least hashes each is made.
 
-    Tasks' counters are added in groups of 64 tasks until one is left.
+    Sets with similarity s agree in one least hash with chance s, and in a key of r with s^r. So more
+    hashes per key keep unrelated sets apart, and need more keys to find the related ones.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            for _, grams, _ in word_grams(batch["text"], width):
-                total += np.bincount((grams % COUNTERS).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        task = np.full(PARTS, TaskContext.get().partitionId(), np.int32)
-        yield pa.record_batch({"part": np.arange(PARTS, dtype=np.int32), "task": task, "counts": pa.array([zlib.compress(x.tobytes(), 1) for x in np.split(total, PARTS)])})
+    def needed(hashes: int) -> int:
+        return math.ceil(math.log(LOST) / math.log1p(-min(percent / 100, 1 - LOST) ** hashes))
+
+    hashes = 1
+    while hashes < 8 and needed(hashes + 1) <= MOST_KEYS:
+        hashes += 1
+    return needed(hashes), hashes
+
+
+@functools.cache
+def _hash_functions(count: int) -> tuple[np.ndarray, ...]:
+    """64-bit factors and shifts, and the odd factors and the shifts of ``count`` 32-bit hashes."""
+    factors, shifts = keys(count, 4), keys(count, 5)
+    factor, shift = ((x >> np.uint64(31)).astype(np.uint32)[:, None] for x in (factors, shifts))
+    return factors, shifts, factor | np.uint32(1), shift
+
+
+def set_keys(grams: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Keys of a set of n-grams; similar sets share some, unrelated ones almost never."""
+    factors, shifts, factor, shift = _hash_functions(shape[0] * shape[1])
+    short = (grams >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(factors), 2**32 - 1, np.uint32)
+    for first in range(0, len(short), 4096):  # bounds the memory for long texts
+        hashes = factor * short[first : first + 4096]
+        hashes += shift
+        least = np.minimum(least, hashes.min(axis=1))
+    return mix((least * factors).reshape(shape).sum(axis=1, dtype=np.uint64) + shifts[: shape[0]])
+
 
-    def add(key: tuple[pa.Scalar, ...], some: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint32).astype(np.uint64) for x in some["counts"])
-        total = zlib.compress(np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes(), 1)
-        return pa.table({"part": some["part"][:1], "task": pa.array([key[1].as_py()], pa.int32()), "counts": pa.array([total])})
+def likely_links(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, least) edges that join all sets which may be linked, from their ``keys`` and signatures.
 
-    counters, tasks = texts.select("text").mapInArrow(count, "part int, task int, counts binary"), texts.rdd.getNumPartitions()
-    while tasks > 1:
-        tasks = -(-tasks // 64)
-        counters = counters.withColumn("task", F.floor(F.col("task") / 64).cast("int")).groupBy("part", "task").applyInArrow(add, "part int, task int, counts binary")
-    parts = {row.part: zlib.decompress(row.counts) for row in counters.collect()}
-    return np.frombuffer(b"".join(parts[i] for i in sorted(parts)) or bytes(4 * COUNTERS), np.uint32)
+    A key of many sets gives one edge per set, never all pairs.
+    """
+    found = sets.select("node", F.explode("keys").alias("key")).repartition("key").dropDuplicates(["key", "node"])
+    column = Window.partitionBy("key")
+    shared = found.withColumn("least", F.min("node").over(column)).withColumn("nodes", F.count("*").over(column)).where("nodes > 1")
+    before = F.array(*[F.lag("node", i).over(column.orderBy("node")) for i in range(1, FEW)])
+    few = shared.where(F.col("nodes") <= FEW).withColumn("before", before)
+    pairs = few.select("node", F.explode("before").alias("least")).where("least is not null").distinct()
+    signs = sets.where("sign_a is not null").select("node", "sign_a", "sign_b").dropDuplicates(["node"])
+    others = signs.toDF("least", "other_a", "other_b")
+    apart = F.bit_count(F.col("sign_a").bitwiseXOR(F.col("other_a"))) + F.bit_count(F.col("sign_b").bitwiseXOR(F.col("other_b")))
+    alike = pairs.join(signs, "node").join(others, "least").where(apart <= MOST_APART) if percent >= SIGNED else pairs
+    many = shared.where((F.col("nodes") > FEW) & (F.col("node") != F.col("least")))
+    return alike.select("node", "least").unionByName(many.select("node", "least"))
 
 
 def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width: int = 5, percent: int = 80) -> DataFrame:
@@ -148,12 +176,10 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
     Words are what white space separates, with A-Z lower-cased. A text of fewer than ``width``
     words has them all as its one n-gram; a text without words has none and links with nothing.
 
-    1. A sketch counts n-grams over all texts, for an order from rare to frequent.
-    2. Equal sets become one node. Two linked sets share one of their first n - ceil(n *
-       percent / 100) + 1 n-grams in that order, so only those are shuffled. In the smaller set it
-       is one of the first n - ceil(n * 2 percent / (100 + percent)) + 1, its leading n-grams. Sets
-       that share one which leads in any of them are joined into families, with one edge per
-       set and n-gram, never all pairs.
+    1. Each set gets keys, made of its least n-gram hashes. Two sets that are similar enough share
+       one, with a chance below 10^-12 that they don't; unrelated sets share none, however common
+       their n-grams are and however many texts there are. Equal sets become one node.
+    2. Sets that share a key are joined into families, with one edge per set and key.
     3. Families' texts are read again and their incidence matrix is multiplied in blocks. A large
        family is cut into tiles that meet in pairs of tasks. Each task returns one edge per
        linked set.
@@ -166,47 +192,30 @@ def near_duplicate_texts(documents: DataFrame, id_col: str, text_col: str, width
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    frequency = documents.sparkSession.sparkContext.broadcast(gram_frequencies(texts, width))
+    shape = key_shape(percent)
 
-    def rare_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()  # a task sends the n-grams of equal sets once
+    def keyed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # a task sends the keys of equal sets once
         for batch in batches:
-            nodes, sizes, rare, signs = [], [], [], []
+            nodes, sizes, found, signs = [], [], [], []
             for grams in gram_sets(batch["text"], width):
                 node = set_hash(grams) if len(grams) else None
                 first, sign = grams[:0], (None, None)
                 if len(grams) and node not in seen:
                     seen.add(node)
                     sign = signature(grams).tolist()
-                    n = len(grams) - -(-len(grams) * percent // 100) + 1
-                    count = frequency.value[(grams % COUNTERS).astype(np.int64)]
-                    near = np.flatnonzero(count <= np.partition(count, n - 1)[n - 1])
-                    first = grams[near[np.argsort(count[near], kind="stable")[:n]]]
+                    first = set_keys(grams, shape)
                 nodes.append(node)
                 sizes.append(len(grams))
-                rare.append(first)
+                found.append(first)
                 signs.append(sign)
-            ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-            flat = np.concatenate(rare).view(np.int64) if rare else np.empty(0, np.int64)
-            yield pa.record_batch({"id": batch["id"], "node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int64()), "grams": pa.ListArray.from_arrays(ends, pa.array(flat)),
+            ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+            flat = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
+            yield pa.record_batch({"id": batch["id"], "node": pa.array(nodes, pa.int64()), "n": pa.array(sizes, pa.int64()), "keys": pa.ListArray.from_arrays(ends, pa.array(flat)),
                 "sign_a": pa.array([a for a, _ in signs], pa.int64()), "sign_b": pa.array([b for _, b in signs], pa.int64())})
 
-    sets = stored(texts.mapInArrow(rare_grams, f"id {id_type}, node bigint, n bigint, grams array<bigint>, sign_a bigint, sign_b bigint"))
-    leading = F.col("n") - F.ceil(F.col("n") * (2 * percent) / (100 + percent)) + 1
-    rare = sets.select("node", leading.alias("leading"), F.posexplode("grams").alias("place", "gram"))
-    rare = rare.select("gram", F.when(F.col("place") < F.col("leading"), F.col("node")).alias("leader"), "node").repartition("gram").dropDuplicates(["gram", "node"])
-    column = Window.partitionBy("gram")
-    shared = rare.withColumn("least", F.min("leader").over(column)).withColumn("nodes", F.count("*").over(column)).where("least is not null and nodes > 1")
-    before = F.array(*[F.lag("node", i).over(column.orderBy("node")) for i in range(1, FEW)])
-    few = shared.where(F.col("nodes") <= FEW).withColumn("before", before)
-    pairs = few.select("node", F.explode("before").alias("least")).where("least is not null").distinct()
-    signs = sets.where("sign_a is not null").select("node", "sign_a", "sign_b").dropDuplicates(["node"])
-    others = signs.toDF("least", "other_a", "other_b")
-    apart = F.bit_count(F.col("sign_a").bitwiseXOR(F.col("other_a"))) + F.bit_count(F.col("sign_b").bitwiseXOR(F.col("other_b")))
-    alike = pairs.join(signs, "node").join(others, "least").where(apart <= MOST_APART) if percent >= SIGNED else pairs
-    many = shared.where((F.col("nodes") > FEW) & (F.col("node") != F.col("least")))
-    near = alike.select("node", "least").unionByName(many.select("node", "least"))
-    families = stored(components(near, "node", "least").withColumnRenamed("component", "family"))
+    sets = stored(texts.mapInArrow(keyed_sets, f"id {id_type}, node bigint, n bigint, keys array<bigint>, sign_a bigint, sign_b bigint"))
+    families = stored(components(likely_links(sets, percent), "node", "least").withColumnRenamed("component", "family"))
 
     wanted = sets.select("id", "node", "n").join(families, "node").groupBy("node", "family").agg(F.min("id").alias("wanted"), F.first("n").alias("n"))
     weights = stored(wanted.groupBy("family").agg(F.greatest(F.sum("n") / TILE_GRAMS, F.count("*") / TILE_SETS).alias("weight")))
