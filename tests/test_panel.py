@@ -97,3 +97,18 @@ def test_odd_rows_survive(spark, data_root):
     assert panel.count() > 0
     profile = {r.column_name: r.missing for r in core.catalog_null_profile_job(spark, d).collect()}
     assert len(profile) == 9 and profile["time"] == 0
+
+
+def test_jobs_share_one_written_panel(spark, tmp_path):
+    from tremora import schemas
+    from tremora.plans import core
+
+    event = {"event_code": "a1", "time": "2010-05-01T00:00:00.000Z", "latitude": 35.2, "longitude": 140.1, "depth": 10.0, "mag": 5.0, "type": "earthquake"}
+    feed = spark.createDataFrame([tuple(event.get(f.name) for f in schemas.FEED.fields)], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FEED.fields))
+    feed.write.parquet(f"{tmp_path}/quake_feed.parquet")
+    panel = core.panel_of(spark, str(tmp_path))
+    assert panel.count() == 23
+    assert not any("quake_feed" in file for file in panel.inputFiles())
+    assert core.panel_of(spark, str(tmp_path)).inputFiles() == panel.inputFiles()
+    feed.union(feed.withColumn("latitude", feed["latitude"] + 5)).write.mode("overwrite").parquet(f"{tmp_path}/quake_feed.parquet")
+    assert core.panel_of(spark, str(tmp_path)).count() == 46

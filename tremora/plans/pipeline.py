@@ -24,7 +24,7 @@ from tremora.operators import zones
 from tremora.schemas import PANEL_KEYS
 from tremora.session import shared_dir, use_utc
 from tremora.sources.models import save_model
-from tremora.sources.tables import read_quake_feed, read_table, write_stage
+from tremora.sources.tables import publish, read_quake_feed, read_table, write_stage
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     scored = clf.predict_risk(model, labeled)
     stage("risk_map", rmap.build_risk_map(scored))
     stage("test_predictions", scored.filter(F.col("year") >= clf.TEST_FROM_YEAR))
-    profiles = clu.region_profiles(panel)
+    profiles = publish(clu.region_profiles(panel), "profiles")
     clusters, _, _ = clu.cluster_regions(profiles)
     stage("clusters", zones.tag_regions(clusters, read_table(spark, data_dir, "zone_boxes")))
     nodes, psi = ano.fit_isolation_forest(panel)
