@@ -58,36 +58,27 @@ def tree_nodes(spark: SparkSession, model: PipelineModel, path: str | None = Non
 def leaf_table(nodes: pd.DataFrame, n_features: int, n_classes: int) -> list[dict]:
     """Per tree: leaf values, per-feature intervals (lo, hi] and cover fractions."""
     trees = []
-    for tree, nd in nodes.groupby("tree"):
-        by_id = {int(r.node): r for r in nd.itertuples(index=False)}
-        cover = {i: float(np.sum(r.stats)) for i, r in by_id.items()}
-        los, his, zs, vals = [], [], [], []
-
-        def walk(i, lo, hi, z):
-            r = by_id[i]
-            if r.left < 0:
-                s = np.asarray(r.stats, dtype=np.float64)
-                tot = s.sum()
-                v = np.zeros(n_classes)
-                v[: len(s)] = s / tot if tot > 0 else 0.0
-                los.append(lo.copy())
-                his.append(hi.copy())
-                zs.append(z.copy())
-                vals.append(v)
-                return
-            f, t = int(r.feature), float(r.threshold[0])
-            parent = cover[i]
-            for child, is_left in ((int(r.left), True), (int(r.right), False)):
-                lo2, hi2, z2 = lo.copy(), hi.copy(), z.copy()
-                if is_left:
-                    hi2[f] = min(hi2[f], t)
-                else:
-                    lo2[f] = max(lo2[f], t)
-                z2[f] *= cover[child] / parent if parent > 0 else 0.0
-                walk(child, lo2, hi2, z2)
-
-        walk(0, np.full(n_features, -np.inf), np.full(n_features, np.inf), np.ones(n_features))
-        trees.append({"lo": np.array(los), "hi": np.array(his), "z": np.array(zs), "v": np.array(vals)})
+    for _, nd in nodes.groupby("tree"):
+        nd = nd.sort_values("node")
+        left, right = (np.searchsorted(nd["node"], nd[side]) for side in ("left", "right"))
+        stats = np.stack(nd["stats"].to_numpy()).astype(np.float64)
+        cover, leaf = stats.sum(axis=1), nd["left"].to_numpy() < 0
+        feature = nd["feature"].to_numpy(np.int64)
+        threshold = np.array([np.nan if end else t[0] for end, t in zip(leaf, nd["threshold"])])
+        lo, hi, z = (np.full((len(nd), n_features), x) for x in (-np.inf, np.inf, 1.0))
+        level = np.flatnonzero(nd["node"] == 0)
+        while len(level := level[~leaf[level]]):
+            f, t = feature[level], threshold[level]
+            for child in (left[level], right[level]):
+                lo[child], hi[child], z[child] = lo[level], hi[level], z[level]
+                z[child, f] *= np.divide(cover[child], cover[level], out=np.zeros(len(level)), where=cover[level] > 0)
+            hi[left[level], f] = np.minimum(hi[left[level], f], t)
+            lo[right[level], f] = np.maximum(lo[right[level], f], t)
+            level = np.concatenate([left[level], right[level]])
+        values = np.zeros((leaf.sum(), n_classes))
+        total = cover[leaf, None]
+        values[:, : stats.shape[1]] = np.divide(stats[leaf], total, out=np.zeros_like(stats[leaf]), where=total > 0)
+        trees.append({"lo": lo[leaf], "hi": hi[leaf], "z": z[leaf], "v": values})
     return trees
 
 
@@ -97,23 +88,27 @@ def expected_values(trees: list[dict]) -> np.ndarray:
 
 
 def _pattern_weights(z: np.ndarray) -> np.ndarray:
-    """Shapley weights (leaves x 2^features x features) of leaves with cover fractions ``z``.
+    """Shapley weights (leaves x features x 2^features) of leaves with cover fractions ``z``.
 
     Pattern p says by its bits which of the leaf's features a row satisfies.
     """
     leaves, m = z.shape
     points, weights = np.polynomial.legendre.leggauss((m + 1) // 2 + 1)
-    satisfied = (np.arange(1 << m)[:, None] >> np.arange(m)) & 1
-    diff = satisfied[None] - z[:, None]
-    total = np.zeros_like(diff)
-    for u, w in zip((points + 1.0) / 2.0, weights / 2.0):
-        factor = z[:, None] + diff * u
-        ones = np.ones(factor.shape[:2] + (1,))
-        # products of the factors before and after each feature, so that feature is left out
-        before = np.cumprod(np.concatenate([ones, factor[..., :-1]], axis=2), axis=2)
-        after = np.concatenate([np.cumprod(factor[..., ::-1], axis=2)[..., ::-1][..., 1:], ones], axis=2)
-        total += w * before * after
-    return diff * total
+    u = (points + 1.0) / 2.0
+    missed = z[:, :, None] * (1.0 - u)
+    met = missed + u
+    # Products of all factors by pattern, built up feature by feature.
+    products = np.ones((leaves, len(u), 1))
+    for j in range(m):
+        products = np.concatenate([products * missed[:, j, :, None], products * met[:, j, :, None]], axis=2)
+    # Dividing by a feature's factor leaves it out. That of a met feature is never 0, and without the
+    # feature both of its patterns have the same product.
+    total = (weights / 2.0 / met) @ products
+    for j in range(m):
+        pairs = total[:, j].reshape(leaves, -1, 2, 1 << j)
+        pairs[:, :, 0] = pairs[:, :, 1] * -z[:, j, None, None]
+        pairs[:, :, 1] *= 1.0 - z[:, j, None, None]
+    return total
 
 
 def shap_values(trees: list[dict], x: np.ndarray, rows_at_once: int = 4096) -> np.ndarray:
@@ -145,9 +140,9 @@ def shap_values(trees: list[dict], x: np.ndarray, rows_at_once: int = 4096) -> n
                     for j in range(m):
                         value = part[:, features[:, j]]
                         pattern |= ((value > lo[:, j]) & (value <= hi[:, j])).astype(np.int64) << j
-                    pattern += np.arange(len(some)) << m
+                    pattern += np.arange(len(some)) * (m << m)
                     for j in range(m):
-                        out[first : first + rows_at_once] += weights[:, :, j].ravel()[pattern] @ values[j]
+                        out[first : first + rows_at_once] += weights.ravel()[pattern + (j << m)] @ values[j]
     return out.reshape(n, d, classes) / len(trees)
 
 
