@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tremora.functions.expressions import haversine_km_py
 from tremora.operators import declustering as dec
@@ -57,6 +58,17 @@ def test_roles_equal_a_search_one_by_one(spark, seed):
         assert math.isclose(r.days, days, abs_tol=1e-9) and math.isclose(r.km, km, abs_tol=1e-6)
 
 
+def test_events_meet_few_mainshocks_out_of_reach(spark):
+    # one mainshock in each square degree and year of a region, and one event to place
+    mains = [(f"m{i}", dt.datetime(2001 + i % 9, 7, 1), 30.5 + i // 9 % 6, 130.5 + i // 54, 6.0) for i in range(9 * 36)]
+    micros = F.unix_micros("time").alias("micros")
+    reached = dec._with_reached_blocks(spark.createDataFrame(mains, SCHEMA).select("*", micros), dec.SEARCHED_BLOCK)
+    event = spark.createDataFrame([("e", dt.datetime(2005, 7, 2), 32.5, 132.5, 4.0)], SCHEMA).select("*", micros)
+    met = dec._with_own_block(event, dec.SEARCHED_BLOCK).join(reached.select("lat_block", "lon_block", "day_block", F.col("event_code").alias("main")), ["lat_block", "lon_block", "day_block"])
+    found = [r.main for r in met.collect()]
+    assert "m{}".format(4 + 9 * 2 + 54 * 2) in found and len(found) == len(set(found)) <= 50
+
+
 def test_no_events(spark):
     assert dec.decluster(spark.createDataFrame([], SCHEMA)).count() == 0
 

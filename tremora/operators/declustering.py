@@ -13,6 +13,7 @@ could claim it is still open.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,18 @@ from tremora.session import ensure_checkpoint_dir, ship_code
 
 # Lower magnitude bounds of the levels: each holds about ten times the events of the one before.
 LEVELS = (6.0, 5.0, float("-inf"))
-BLOCK_DEGREES = 6
-BLOCK_DAYS = 3 * 365
 DAY_MICROS = 86_400_000_000
 
+
+class Block(NamedTuple):
+    degrees: int
+    days: int
+
+
+# Tasks decide large blocks, so that few events wait for a neighbour. Events look for their mainshock
+# in small ones, which hold few mainshocks besides those whose windows reach the event.
+DECIDED_BLOCK, SEARCHED_BLOCK = Block(6, 3 * 365), Block(1, 365)
+
 CATALOG_FLOOR = 4.0
 MAGNITUDE_STEP = 0.1
 RECURRENCE_MAGNITUDES = (5.0, 6.0, 7.0, 8.0)
@@ -47,45 +56,41 @@ def window_days(mag: Column) -> Column:
     return F.pow(F.lit(10.0), F.when(mag >= 6.5, 0.032 * mag + 2.7389).otherwise(0.5409 * mag - 0.547))
 
 
-def _lat_block(lat: Column) -> Column:
-    return F.floor(lat / BLOCK_DEGREES)
-
-
-def _lon_block(lon: Column) -> Column:
-    return F.floor(lon / BLOCK_DEGREES)
+def _degree_block(degree: Column, size: Block) -> Column:
+    return F.floor(degree / size.degrees)
 
 
-def _day_block(micros: Column) -> Column:
-    return F.floor(micros / (BLOCK_DAYS * DAY_MICROS))
+def _day_block(micros: Column, size: Block) -> Column:
+    return F.floor(micros / (size.days * DAY_MICROS))
 
 
-def _around_globe(block: Column) -> Column:
-    return F.pmod(block, F.lit(360 // BLOCK_DEGREES))
+def _around_globe(block: Column, size: Block) -> Column:
+    return F.pmod(block, F.lit(360 // size.degrees))
 
 
-def _with_own_block(events: DataFrame) -> DataFrame:
+def _with_own_block(events: DataFrame, size: Block) -> DataFrame:
     return (
-        events.withColumn("lat_block", _lat_block(F.col("latitude")))
-        .withColumn("lon_block", _around_globe(_lon_block(F.col("longitude"))))
-        .withColumn("day_block", _day_block(F.col("micros")))
+        events.withColumn("lat_block", _degree_block(F.col("latitude"), size))
+        .withColumn("lon_block", _around_globe(_degree_block(F.col("longitude"), size), size))
+        .withColumn("day_block", _day_block(F.col("micros"), size))
     )
 
 
-def _with_reached_blocks(events: DataFrame) -> DataFrame:
+def _with_reached_blocks(events: DataFrame, size: Block) -> DataFrame:
     """One copy of each event for every block that its window may touch, its own included."""
     lat, lon, mag = F.col("latitude"), F.col("longitude"), F.col("mag")
     angle = window_km(mag) / EARTH_RADIUS_KM + 1e-9
     up = F.degrees(angle)
     # The widest meridians that a circle touches; a circle around a pole touches all of them.
     aside = F.when(F.abs(lat) + up < 90, F.degrees(F.asin(F.least(F.sin(angle) / F.cos(F.radians(lat)), F.lit(1.0))))).otherwise(180.0)
-    west = _lon_block(lon - aside)
-    east = F.least(_lon_block(lon + aside), west + (360 // BLOCK_DEGREES - 1))
+    west = _degree_block(lon - aside, size)
+    east = F.least(_degree_block(lon + aside, size), west + (360 // size.degrees - 1))
     span = (window_days(mag) * DAY_MICROS + 1).cast("long")
     return (
-        events.withColumn("lat_block", F.explode(F.sequence(_lat_block(lat - up), _lat_block(lat + up))))
+        events.withColumn("lat_block", F.explode(F.sequence(_degree_block(lat - up, size), _degree_block(lat + up, size))))
         .withColumn("lon_block", F.explode(F.sequence(west, east)))
-        .withColumn("lon_block", _around_globe(F.col("lon_block")))
-        .withColumn("day_block", F.explode(F.sequence(_day_block(F.col("micros") - span), _day_block(F.col("micros") + span))))
+        .withColumn("lon_block", _around_globe(F.col("lon_block"), size))
+        .withColumn("day_block", F.explode(F.sequence(_day_block(F.col("micros") - span, size), _day_block(F.col("micros") + span, size))))
     )
 
 
@@ -119,8 +124,8 @@ def _mainshocks(level: DataFrame) -> DataFrame:
     state = level.select(*_POINT, F.lit(None).cast("boolean").alias("mainshock"))
     while True:
         own = reduce(lambda a, b: a & b, [F.col(b) == F.col(f"own_{b}") for b in _BLOCK])
-        placed = _with_own_block(state).withColumnsRenamed({b: f"own_{b}" for b in _BLOCK})
-        copies = _with_reached_blocks(placed).withColumn("own", own).select(*_BLOCK, *_POINT, "mainshock", "own")
+        placed = _with_own_block(state, DECIDED_BLOCK).withColumnsRenamed({b: f"own_{b}" for b in _BLOCK})
+        copies = _with_reached_blocks(placed, DECIDED_BLOCK).withColumn("own", own).select(*_BLOCK, *_POINT, "mainshock", "own")
         decided = copies.repartition(tasks, *_BLOCK).groupBy(*_BLOCK).applyInPandas(_decide_block, _DECIDED)
         state = decided.where("mainshock is null or mainshock").checkpoint()
         if state.where("mainshock is null").isEmpty():
@@ -139,14 +144,14 @@ def decluster(events: DataFrame) -> DataFrame:
     rest = events.select(*columns, F.unix_micros("time").alias("micros")).checkpoint()
     parts = []
     for floor in LEVELS:
-        mains = _with_reached_blocks(_mainshocks(rest.where(F.col("mag") >= floor)))
+        mains = _with_reached_blocks(_mainshocks(rest.where(F.col("mag") >= floor)), SEARCHED_BLOCK)
         mains = mains.select(*_BLOCK, *[F.col(c).alias(f"main_{c}") for c in _POINT])
         days = (F.col("micros") - F.col("main_micros")) / DAY_MICROS
         km = haversine_km(F.col("main_latitude"), F.col("main_longitude"), F.col("latitude"), F.col("longitude"))
         strength = F.struct((-F.col("main_mag")).alias("weakness"), F.col("main_micros").alias("micros"), F.col("main_event_code").alias("code"))
         own_strength = F.struct((-F.col("mag")).alias("weakness"), F.col("micros").alias("micros"), F.col("event_code").alias("code"))
         held = (F.abs(days) <= window_days(F.col("main_mag"))) & (km <= window_km(F.col("main_mag"))) & (strength <= own_strength)
-        hits = _with_own_block(rest).join(mains, _BLOCK).where(held)
+        hits = _with_own_block(rest, SEARCHED_BLOCK).join(mains, _BLOCK).where(held)
         best = hits.groupBy("event_code").agg(F.min(F.struct(strength.alias("main"), days.alias("days"), km.alias("km"))).alias("best"))
         judged = rest.join(best, "event_code", "left").checkpoint()
         parts.append(judged.where("best is not null").select(*columns, F.col("best.main.code").alias("main_code"), "best.days", "best.km"))
