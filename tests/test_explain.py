@@ -61,6 +61,19 @@ def test_values_equal_the_sum_over_all_subsets():
         assert expected_values(trees) + values.sum(axis=0) == pytest.approx(whole)
 
 
+def test_infinite_values_go_the_way_the_trees_send_them():
+    rng = np.random.default_rng(2)
+    d = 4
+    forest = [grown(rng, d, 5) for _ in range(8)]
+    table = pd.DataFrame([(t, *node) for t, nodes in enumerate(forest) for node in nodes], columns=["tree", "node", "feature", "threshold", "left", "right", "stats"])
+    trees, x = leaf_table(table, d, 2), rng.normal(size=(30, d))
+    x[rng.random(x.shape) < 0.3] = -np.inf
+    x[rng.random(x.shape) < 0.3] = np.inf
+    for row, values in zip(x, shap_values(trees, x, rows_at_once=8)):
+        whole = np.mean([expectation(t, row, set(range(d))) for t in forest], axis=0)
+        assert expected_values(trees) + values.sum(axis=0) == pytest.approx(whole)
+
+
 def test_attributions_add_up_to_probabilities_and_reports_are_written(spark, data_root):
     folder = str(data_root / "sf0.001")
     model, panel = analytics.risk_forest(spark, folder), analytics.scored_panel(spark, folder).where("year = 2020").cache()

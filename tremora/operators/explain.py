@@ -111,39 +111,49 @@ def _pattern_weights(z: np.ndarray) -> np.ndarray:
     return total
 
 
-def shap_values(trees: list[dict], x: np.ndarray, rows_at_once: int = 4096) -> np.ndarray:
+def shap_values(trees: list[dict], x: np.ndarray, rows_at_once: int = 1024) -> np.ndarray:
     """Exact path-dependent Shapley values, shape (rows, features, classes), averaged over trees.
 
     A leaf's values depend on a row only through the set of the leaf's own features that the row
-    satisfies. So they are computed once per leaf and set, and looked up for every row.
+    satisfies. So they are computed once per leaf and set, and looked up for every row. Leaves of all
+    trees with the same features are summed in one product, which has no columns for other features.
     """
     n, d = x.shape
-    classes = trees[0]["v"].shape[1]
-    out = np.zeros((n, d * classes))
-    for tree in trees:
-        used = np.isfinite(tree["lo"]) | np.isfinite(tree["hi"])
-        sizes = used.sum(axis=1)
-        for m in np.unique(sizes[sizes > 0]):
-            same = np.flatnonzero(sizes == m)
-            for some in np.array_split(same, -(-len(same) * (m << m) // 2_000_000)):
-                features = np.nonzero(used[some])[1].reshape(-1, m)
-                lo, hi, z = (np.take_along_axis(tree[c][some], features, axis=1) for c in ("lo", "hi", "z"))
-                weights = _pattern_weights(z)
-                # What each leaf's value adds to the columns of feature and class.
-                values = np.zeros((m, len(some), d, classes))
-                for j in range(m):
-                    values[j, np.arange(len(some)), features[:, j]] = tree["v"][some]
-                values = values.reshape(m, len(some), -1)
+    lo, hi, z, v = (np.concatenate([tree[c] for tree in trees]) for c in ("lo", "hi", "z", "v"))
+    used = np.isfinite(lo) | np.isfinite(hi)
+    sizes, kinds = used.sum(axis=1), used @ (1 << np.arange(d))
+    out = np.zeros((d, v.shape[1], n))
+    # A value's place among all thresholds of its feature decides as the value does, in a small integer.
+    places = np.zeros((d, n), np.int32)
+    above, upto = np.full(lo.shape, -1, np.int32), np.zeros(hi.shape, np.int32)
+    for f in range(d):
+        cuts = np.unique(np.concatenate([lo[:, f], hi[:, f]]))
+        cuts = cuts[np.isfinite(cuts)]
+        places[f] = np.where(np.isnan(x[:, f]), -1, np.searchsorted(cuts, x[:, f]))
+        above[:, f] = np.where(np.isfinite(lo[:, f]), np.searchsorted(cuts, lo[:, f]), -1)
+        upto[:, f] = np.where(np.isfinite(hi[:, f]), np.searchsorted(cuts, hi[:, f]), len(cuts))
+    if lo.size and upto.max() < 2**15:
+        places, above, upto = (a.astype(np.int16) for a in (places, above, upto))
+    for m in np.unique(sizes[sizes > 0]):
+        same = np.flatnonzero(sizes == m)
+        same = same[np.argsort(kinds[same], kind="stable")]
+        for some in np.array_split(same, -(-len(same) * (m << m) // 2_000_000)):
+            features = np.nonzero(used[some])[1].reshape(-1, m)
+            weights = np.ascontiguousarray(_pattern_weights(np.take_along_axis(z[some], features, axis=1)).transpose(0, 2, 1))
+            bounds = np.flatnonzero(np.diff(kinds[some], prepend=-1, append=-1))
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                leaves, own = some[a:b], features[a]
+                table, values = weights[a:b].reshape(-1, m), np.ascontiguousarray(v[leaves].T)
+                first_row = (np.arange(b - a) << m)[:, None]
                 for first in range(0, n, rows_at_once):
-                    part = x[first : first + rows_at_once]
-                    pattern = np.zeros((len(part), len(some)), np.int64)
-                    for j in range(m):
-                        value = part[:, features[:, j]]
-                        pattern |= ((value > lo[:, j]) & (value <= hi[:, j])).astype(np.int64) << j
-                    pattern += np.arange(len(some)) * (m << m)
-                    for j in range(m):
-                        out[first : first + rows_at_once] += weights.ravel()[pattern + (j << m)] @ values[j]
-    return out.reshape(n, d, classes) / len(trees)
+                    part = places[:, first : first + rows_at_once]
+                    pattern = np.zeros((b - a, part.shape[1]), np.int32)
+                    for j, f in enumerate(own):
+                        met = (part[f] > above[leaves, f, None]) & (part[f] <= upto[leaves, f, None])
+                        pattern |= met.astype(np.int32) << j
+                    found = table.take(pattern + first_row, axis=0).reshape(b - a, -1)
+                    out[own, :, first : first + rows_at_once] += (values @ found).reshape(len(values), -1, m).transpose(2, 0, 1)
+    return out.transpose(2, 0, 1) / len(trees)
 
 
 def _explainer(trees_bc, keys: Sequence[str], features: Sequence[str], labels: Sequence[str]):
