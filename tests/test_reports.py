@@ -62,9 +62,16 @@ def test_hexagon_centre_lies_in_its_hexagon(spark, folder):
     assert got.where(hex_of(F.col("centre_lat"), F.col("centre_lon")) != F.col("hex_cell")).count() == 0
 
 
+def runs_models(df):
+    """Whether computing ``df`` still applies fitted models, which every task is then sent."""
+    return "UDF(" in df._jdf.queryExecution().analyzed().toString()
+
+
 def test_walk_forward_backtest(spark, folder):
     """Each year's rows are added to the next year's training rows, and forests beat the majority label."""
-    rows = reports.walk_forward_backtest_job(spark, folder).orderBy("year").collect()
+    found = reports.walk_forward_backtest_job(spark, folder)
+    assert not runs_models(found)
+    rows = found.orderBy("year").collect()
     assert [r.year for r in rows] == list(range(2019, 2025))
     assert all(a.train_rows + a.test_rows == b.train_rows for a, b in zip(rows, rows[1:]))
     known = analytics.labeled_of(spark, folder).dropna(subset=[*reports.CLASSIFIER_FEATURES, "risk_label"]).cache()

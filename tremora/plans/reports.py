@@ -131,7 +131,8 @@ def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted, majority = {}, {}
     for year, forest in forests.items():
         test = known.where(F.col("year") == year)
-        predicted[str(year)] = clf.predict_risk(forest, test)
+        # Written at once: any later stage on unwritten predictions is sent all the forests.
+        predicted[str(year)] = publish(clf.predict_risk(forest, test).select("risk_label", "predicted_risk_label"), f"predicted-{year}")
         majority[str(year)] = ev.majority_baseline(known.where(F.col("year") < year), test)
     rows = known.groupBy("year").count()
     sizes = rows.select("year", F.coalesce(F.sum("count").over(Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("train_rows"), F.col("count").alias("test_rows"))
