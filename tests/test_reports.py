@@ -67,6 +67,13 @@ def runs_models(df):
     return "UDF(" in df._jdf.queryExecution().analyzed().toString()
 
 
+def test_compared_models_have_written_predictions(spark, folder):
+    assert runs_models(analytics.fit_tree_baseline_job(spark, folder))
+    found = analytics.compare_models_job(spark, folder)
+    assert not runs_models(found)
+    assert {r.model for r in found.collect()} == {"majority", "logistic", "tree", "forest"}
+
+
 def test_walk_forward_backtest(spark, folder):
     """Each year's rows are added to the next year's training rows, and forests beat the majority label."""
     found = reports.walk_forward_backtest_job(spark, folder)
