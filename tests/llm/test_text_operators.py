@@ -4,13 +4,14 @@ import os
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tremora.llm import byte_bpe, license_scan, token_counts
+from tremora.llm import byte_bpe, encoded_parts, license_scan, token_counts
 from tremora.llm.language_id import identify_language
 from tremora.llm.packing import pack_documents
 from tremora.llm.page_text import extract_main_text, main_text
@@ -53,6 +54,24 @@ def test_token_counts_match_whole_texts(documents):
         assert row.n_bytes == len((row.original or "").encode())
 
 
+def test_blocks_of_texts_look_up_each_distinct_part_once(monkeypatch):
+    monkeypatch.setattr(encoded_parts, "MOST_PARTS", 3)  # the store starts anew between the blocks
+
+    class Store(encoded_parts.EncodedParts):
+        looked_up = 0
+
+        def __getitem__(self, part):
+            self.looked_up += 1
+            return super().__getitem__(part)
+
+    store = Store(lambda parts: [part.encode("utf-32-le") for part in parts])
+    for texts, distinct in ([["never", "skip"], ["ab", "", "ab", "c"], [], ["c"] * 9], 3), ([["ab"], ["d", "é"], ["ab", "d"]], 3):
+        ids, bounds = store.flat_ids(pa.array(texts)[1:])
+        assert [ids[a:b].tobytes().decode("utf-32-le") for a, b in zip(bounds, bounds[1:])] == ["".join(text) for text in texts[1:]]
+        assert store.looked_up == distinct
+        store.looked_up = 0
+
+
 def test_packing_places_every_token_once(documents):
     path, capacity = f"{FOLDER}/word_bpe_49k.json", 256
     tokenizer = Tokenizer.from_file(path)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -26,13 +27,32 @@ class EncodedParts(dict):
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The joined ids of each text, given as its parts."""
-        new = set(chain.from_iterable(texts)).difference(self)
+        self._learn(set(chain.from_iterable(texts)))
+        return [b"".join(map(self.__getitem__, parts)) for parts in texts]
+
+    def flat_ids(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and each text's bounds in it.
+
+        Only distinct parts are looked up, so long blocks of texts take much less time than with :meth:`ids`.
+        """
+        coded = texts.flatten().dictionary_encode()
+        distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        self._learn(distinct)
+        found = list(map(self.__getitem__, distinct))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        counts = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        at = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])
+        parts = np.concatenate([[0], np.cumsum(texts.value_lengths().to_numpy())])
+        return np.frombuffer(b"".join(found), "<u4")[at], ends[parts]
+
+    def _learn(self, parts: Collection[str]) -> None:
+        """Encode those of some distinct parts that are not in the store."""
+        new = [part for part in parts if part not in self]
         if len(self) + len(new) > MOST_PARTS:
             self.clear()
-            new = set(chain.from_iterable(texts))
-        new = list(new)
+            new = list(parts)
         self.update(zip(new, self.encode(new)))
-        return [b"".join(map(self.__getitem__, parts)) for parts in texts]
 
 
 def word_encoder(model: BPE) -> Callable[[list[str]], list[bytes]]:

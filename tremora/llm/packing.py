@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -18,11 +19,12 @@ from tokenizers import Tokenizer
 from tremora.llm.byte_bpe import characters
 from tremora.llm.encoded_parts import EncodedParts, word_encoder
 from tremora.llm.shipping import ship_package
+from tremora.llm.wordhash import text_blocks
 
 # A word of Latin letters and the ASCII marks after it, between which the tokenizer splits.
 _PLAIN = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
-# Documents encoded together.
-ROWS = 512
+# Bytes of the documents that are encoded together.
+BLOCK_BYTES = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -164,11 +166,12 @@ def pack_documents(documents: DataFrame, id_col: str, text_col: str, tokenizer_p
         number, waiting, id_arrow = 0, {}, None
         for batch in batches:
             id_arrow = batch[id_col].type
-            for low in range(0, batch.num_rows, ROWS):
-                some, placed = batch.slice(low, ROWS), []
-                parts = [(text or "").replace("\n", " ").split(" ") for text in some[text_col].to_pylist()]
-                for name, ids in zip(some[id_col].to_pylist(), known.ids(parts)):
-                    ids += end_id.to_bytes(4, "little")
+            for low, _, at in text_blocks(batch[text_col], BLOCK_BYTES):
+                some, placed = batch.slice(low, len(at) - 1), []
+                spaced = pc.replace_substring(pc.fill_null(some[text_col], ""), "\n", " ")
+                flat, bounds = known.flat_ids(pc.split_pattern(spaced, " "))
+                for name, a, b in zip(some[id_col].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                    ids = flat[a:b].tobytes() + end_id.to_bytes(4, "little")
                     names[number], sizes[number], texts[number] = name, len(ids) // 4, ids
                     pieces = cut(number, len(ids) // 4, capacity)
                     waiting[number] = len(pieces)
