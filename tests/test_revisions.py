@@ -65,3 +65,9 @@ def test_small_batches_rewrite_few_buckets(spark, tmp_path):
     assert len(list(tmp_path.glob("events/data/v=00000002/bucket=*"))) == 1
     assert not (tmp_path / "events/data/v=00000003").exists()
     assert revisions.upsert_events(spark, table, late.limit(0), "nothing").count() == 400
+
+
+def test_merge_carries_each_record_once(spark):
+    merged = revisions.latest_event_versions(spark.createDataFrame([], FEED))
+    (totals,) = [line for line in merged._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate" in line]
+    assert totals.count("struct(") == 1

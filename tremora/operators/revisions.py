@@ -31,10 +31,9 @@ def with_versions(feed: DataFrame) -> DataFrame:
 def merge_versions(records: DataFrame) -> DataFrame:
     """One row per event_code: the latest record (ties: larger mag, then larger time text, then
     the other columns) and the total number of versions. Partial aggregation before the
-    shuffle keeps an event with many revisions cheap."""
-    rank = F.struct(*[F.col(c) for c in ORDER])
-    row = F.struct(*[F.col(c) for c in FEED_COLUMNS if c != "event_code"])
-    merged = records.groupBy("event_code").agg(F.max_by(row, rank).alias("r"), F.sum("versions").cast("bigint").alias("versions"))
+    shuffle keeps an event with many revisions cheap. The order names every column, so the greatest
+    of its values is the whole record."""
+    merged = records.groupBy("event_code").agg(F.max(F.struct(*ORDER)).alias("r"), F.sum("versions").cast("bigint").alias("versions"))
     return merged.select("event_code", *[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS if c != "event_code"], "versions")
 
 
