@@ -71,3 +71,12 @@ def test_merge_carries_each_record_once(spark):
     merged = revisions.latest_event_versions(spark.createDataFrame([], FEED))
     (totals,) = [line for line in merged._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate" in line]
     assert totals.count("struct(") == 1
+
+
+def test_first_upsert_merges_once(spark, tmp_path, monkeypatch):
+    merges, merge = [], revisions.merge_versions
+    monkeypatch.setattr(revisions, "merge_versions", lambda records: merges.append(1) or merge(records))
+    table, expected = str(tmp_path / "events"), as_dict(revisions.latest_event_versions(feed(spark)))
+    merges.clear()
+    assert as_dict(revisions.upsert_events(spark, table, feed(spark), "first")) == expected
+    assert len(merges) == 1

@@ -96,9 +96,9 @@ def upsert_events(spark: SparkSession, table_dir: str, batch: DataFrame, batch_i
     bucket = _bucket(buckets)
     incoming = merge_versions(with_versions(batch)).persist()
     touched = sorted(r.bucket for r in incoming.select(bucket.alias("bucket")).distinct().collect())
-    current = _read(spark, [paths[b] for b in touched if b in paths])
-    merged = merge_versions(current.unionByName(incoming)).withColumn("bucket", bucket)
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/data/v={version + 1:08d}")
+    older = [paths[b] for b in touched if b in paths]
+    merged = merge_versions(_read(spark, older).unionByName(incoming)) if older else incoming
+    merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/data/v={version + 1:08d}")
     incoming.unpersist()
     _commit(spark, table_dir, version + 1, batch_id, buckets, touched)
     return read_event_table(spark, table_dir)
