@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tremora.functions.expressions import EARTH_RADIUS_KM, exact_decimal, haversine_km
 from tremora.operators.panel import add_cell
 from tremora.operators.zones import tag_regions
-from tremora.session import ensure_checkpoint_dir, ship_code
+from tremora.session import ensure_checkpoint_dir, setting, ship_code
 
 # Lower magnitude bounds of the levels: each holds about ten times the events of the one before.
 LEVELS = (6.0, 5.0, float("-inf"))
@@ -132,6 +132,26 @@ def _mainshocks(level: DataFrame) -> DataFrame:
             return state.select(*_POINT)
 
 
+def _with_strongest(events: DataFrame, mains: DataFrame) -> DataFrame:
+    """Add ``best``: the strongest mainshock whose window holds the event, or null.
+
+    ``mains`` has a copy of each mainshock for every block that its window reaches. An event lies in one
+    block, so all its mainshocks meet it there, and they are compared without another shuffle.
+    """
+    mains = mains.select(*[F.col(c).alias(f"main_{c}") for c in (*_BLOCK, *_POINT)])
+    same_block = reduce(lambda a, b: a & b, [F.col(b) == F.col(f"main_{b}") for b in _BLOCK])
+    days = (F.col("micros") - F.col("main_micros")) / DAY_MICROS
+    km = haversine_km(F.col("main_latitude"), F.col("main_longitude"), F.col("latitude"), F.col("longitude"))
+    strength = F.struct((-F.col("main_mag")).alias("weakness"), F.col("main_micros").alias("micros"), F.col("main_event_code").alias("code"))
+    own_strength = F.struct((-F.col("mag")).alias("weakness"), F.col("micros").alias("micros"), F.col("event_code").alias("code"))
+    held = (F.abs(days) <= window_days(F.col("main_mag"))) & (km <= window_km(F.col("main_mag"))) & (strength <= own_strength)
+    # An event without a code belongs to no mainshock.
+    hits = _with_own_block(events, SEARCHED_BLOCK).join(mains, same_block & held & F.col("event_code").isNotNull(), "left")
+    hit = F.when(F.col("main_micros").isNotNull(), F.struct(strength.alias("main"), days.alias("days"), km.alias("km")))
+    own = [F.first(c).alias(c) for c in _POINT if c != "event_code"]
+    return hits.groupBy(*_BLOCK, "event_code").agg(*own, F.min(hit).alias("best")).drop(*_BLOCK)
+
+
 def decluster(events: DataFrame) -> DataFrame:
     """One row per event with its role, its mainshock and how far from it the event lies.
 
@@ -140,25 +160,19 @@ def decluster(events: DataFrame) -> DataFrame:
     of equal magnitudes the earlier event is stronger, then the one with the smaller code.
     """
     ensure_checkpoint_dir(events.sparkSession)
-    columns = ["event_code", "time", "latitude", "longitude", "mag"]
-    rest = events.select(*columns, F.unix_micros("time").alias("micros")).checkpoint()
+    columns = ["event_code", F.timestamp_micros("micros").alias("time"), "latitude", "longitude", "mag"]
+    rest = events.withColumn("micros", F.unix_micros("time")).select(*_POINT).checkpoint()
     parts = []
     for floor in LEVELS:
         mains = _with_reached_blocks(_mainshocks(rest.where(F.col("mag") >= floor)), SEARCHED_BLOCK)
-        mains = mains.select(*_BLOCK, *[F.col(c).alias(f"main_{c}") for c in _POINT])
-        days = (F.col("micros") - F.col("main_micros")) / DAY_MICROS
-        km = haversine_km(F.col("main_latitude"), F.col("main_longitude"), F.col("latitude"), F.col("longitude"))
-        strength = F.struct((-F.col("main_mag")).alias("weakness"), F.col("main_micros").alias("micros"), F.col("main_event_code").alias("code"))
-        own_strength = F.struct((-F.col("mag")).alias("weakness"), F.col("micros").alias("micros"), F.col("event_code").alias("code"))
-        held = (F.abs(days) <= window_days(F.col("main_mag"))) & (km <= window_km(F.col("main_mag"))) & (strength <= own_strength)
-        hits = _with_own_block(rest, SEARCHED_BLOCK).join(mains, _BLOCK).where(held)
-        best = hits.groupBy("event_code").agg(F.min(F.struct(strength.alias("main"), days.alias("days"), km.alias("km"))).alias("best"))
-        judged = rest.join(best, "event_code", "left").checkpoint()
+        # A crowded block is split among tasks, though its events then need a second shuffle.
+        with setting(events.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
+            judged = _with_strongest(rest, mains).checkpoint()
         parts.append(judged.where("best is not null").select(*columns, F.col("best.main.code").alias("main_code"), "best.days", "best.km"))
         rest = judged.where("best is null").drop("best")
     found = reduce(DataFrame.unionByName, parts)
     role = F.when(F.col("main_code") == F.col("event_code"), "mainshock").when(F.col("days") < 0, "foreshock").otherwise("aftershock")
-    return found.select(*columns, role.alias("role"), "main_code", "days", "km")
+    return found.select("event_code", "time", "latitude", "longitude", "mag", role.alias("role"), "main_code", "days", "km")
 
 
 def zone_recurrence(mainshocks: DataFrame, boxes: DataFrame, years: int) -> DataFrame:
