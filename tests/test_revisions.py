@@ -80,3 +80,25 @@ def test_first_upsert_merges_once(spark, tmp_path, monkeypatch):
     merges.clear()
     assert as_dict(revisions.upsert_events(spark, table, feed(spark), "first")) == expected
     assert len(merges) == 1
+
+
+def test_first_batch_is_written_in_one_pass(spark, tmp_path, monkeypatch):
+    stored, rows = [], feed(spark)
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *a: stored.append(1) or persist(df, *a))
+    table = str(tmp_path / "events")
+    revisions.upsert_events(spark, table, rows, "first")
+    assert not stored
+    revisions.upsert_events(spark, table, rows, "second")
+    assert len(stored) == 1
+
+
+def test_empty_first_batch_and_rows_without_values(spark, tmp_path):
+    table = str(tmp_path / "events")
+    assert revisions.upsert_events(spark, table, feed(spark).limit(0), "empty").count() == 0
+    bare = spark.createDataFrame([(None,) * len(FEED), (None,) * len(FEED), ("us1", *(None,) * (len(FEED) - 1))], FEED)
+    rows = feed(spark).union(bare)
+    expected = as_dict(revisions.latest_event_versions(rows))
+    assert expected[None]["versions"] == 2 and expected["us1"]["versions"] == 4 and expected["us1"]["mag"] == 9.0
+    returned = revisions.upsert_events(spark, table, rows, "rows")
+    assert as_dict(returned) == as_dict(revisions.read_event_table(spark, table)) == expected

latest_event_versions: write the first batch of an event table in one pass

Symptom: The batch was merged into a cache, read there to list its buckets, and read there again to be written; the log was then read again to find the table's files.
Evidence: The plans had two scans of the cached batch and five exchanges, though a new table has no older records to look up.
Fix: A batch for an empty table goes straight to its files, whose folders name the buckets. The result is read from the paths already known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 704 -> 518 s, shuffle 3.81 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 1.79 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3191 -> 2189 s, shuffle 22.83 -> 22.83 GB, spill 9.81 -> 2.83 GB, read 37.24 -> 10.61 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 738 -> 546 s, shuffle 3.81 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 1.79 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -50,10 +50,20 @@ def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
         raise
 
 
+def _bucket_path(table_dir: str, version: int, bucket: int) -> str:
+    return f"{table_dir}/data/v={version:08d}/bucket={bucket}"
+
+
 def _bucket_paths(log: DataFrame, table_dir: str) -> dict[int, str]:
     """Where the current rows of each bucket lie: in the latest version that rewrote it."""
     latest = log.select("version", F.explode("rewritten").alias("bucket")).groupBy("bucket").agg(F.max("version").alias("version"))
-    return {r.bucket: f"{table_dir}/data/v={r.version:08d}/bucket={r.bucket}" for r in latest.collect()}
+    return {r.bucket: _bucket_path(table_dir, r.version, r.bucket) for r in latest.collect()}
+
+
+def _written_buckets(spark: SparkSession, version_dir: str) -> list[int]:
+    """The buckets that a version has rows in, by the folders of its files."""
+    files = spark.read.schema(FEED).parquet(version_dir).inputFiles()
+    return sorted({int(f.rsplit("/", 2)[1].removeprefix("bucket=")) for f in files})
 
 
 def _read(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
@@ -93,15 +103,19 @@ def upsert_events(spark: SparkSession, table_dir: str, batch: DataFrame, batch_i
         if done:
             return read_event_table(spark, table_dir)
         paths = _bucket_paths(log, table_dir)
-    bucket = _bucket(buckets)
-    incoming = merge_versions(with_versions(batch)).persist()
-    touched = sorted(r.bucket for r in incoming.select(bucket.alias("bucket")).distinct().collect())
-    older = [paths[b] for b in touched if b in paths]
-    merged = merge_versions(_read(spark, older).unionByName(incoming)) if older else incoming
-    merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/data/v={version + 1:08d}")
+    bucket, version = _bucket(buckets), version + 1
+    merged = incoming = merge_versions(with_versions(batch))
+    if paths:  # an empty table has nothing to merge with, so its first batch is written in one pass
+        incoming.persist()
+        touched = [r.bucket for r in incoming.select(bucket.alias("bucket")).distinct().collect()]
+        older = [paths[b] for b in touched if b in paths]
+        merged = merge_versions(_read(spark, older).unionByName(incoming)) if older else incoming
+    version_dir = f"{table_dir}/data/v={version:08d}"
+    merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(version_dir)
     incoming.unpersist()
-    _commit(spark, table_dir, version + 1, batch_id, buckets, touched)
-    return read_event_table(spark, table_dir)
+    rewritten = _written_buckets(spark, version_dir)
+    _commit(spark, table_dir, version, batch_id, buckets, rewritten)
+    return _read(spark, (paths | {b: _bucket_path(table_dir, version, b) for b in rewritten}).values())
 
 
 def refresh_derived(spark: SparkSession, table_dir: str, derived_dir: str, derive: Callable[[DataFrame], DataFrame]) -> None:
