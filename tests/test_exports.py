@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tremora import schemas
-from tremora.plans import exports
+from tremora.plans import core, exports
 from tremora.sources.tables import changed_rows, read_feed, read_stage, write_stage
 
 PLACES = [None, "", " ", "  12 km N of Ōlvik Bay ", 'the "old" port', '"', '""', "a,b", "back\\slash\\", '\\"', "two\nlines", "two\r\nlines", "one\rreturn", "\n", "NaN", "null", "#1", "\tx\t"]
@@ -50,8 +50,23 @@ def test_feed_from_csv_equals_feed_from_parquet(spark, data_root, tmp_path):
     assert changed_rows(feed.where("place is not null"), back).first().changed == 0
 
 
-def test_every_stage_table_has_its_declared_columns(spark, data_root):
+def test_every_stage_table_has_its_declared_columns(spark, data_root, monkeypatch):
+    looked_up, table_version = [], core.table_version
+    monkeypatch.setattr(core, "table_version", lambda *a: looked_up.append(a) or table_version(*a))
     tables = exports.stage_tables(spark, str(data_root / "sf0.001"))
+    assert len(looked_up) == 1  # one scan of the feed tells the version of all tables
     assert list(tables) == list(schemas.STAGES)
     for name, table in tables.items():
         assert table.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.STAGES[name].fields], name
+
+
+def test_later_jobs_see_a_changed_feed(spark, data_root, tmp_path):
+    feed = spark.read.parquet(str(data_root / "sf0.001" / "quake_feed.parquet"))
+    feed.write.parquet(str(tmp_path / "quake_feed.parquet"))
+    folder = str(tmp_path)
+    with core.shared_feed_version(spark, folder):
+        before = core.feed_version(spark, folder)
+        feed.limit(5).write.mode("append").parquet(str(tmp_path / "quake_feed.parquet"))
+        assert core.feed_version(spark, folder) == before
+        assert core.feed_version(spark, str(data_root / "sf0.001")) != before  # another folder has its own
+    assert core.feed_version(spark, folder)[1] == before[1] + 5

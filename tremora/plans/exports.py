@@ -15,17 +15,18 @@ from tremora.sources.tables import changed_rows, publish, read_stage, write_stag
 
 def stage_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Every stage table by name, computed once and written."""
-    by_class, compared = reports.forest_importance_tables(spark, data_dir)
-    return {
-        "catalog": publish(core.catalog_of(spark, data_dir), "catalog"),
-        "panel": core.build_panel_job(spark, data_dir),
-        "labeled": publish(core.labeled_of(spark, data_dir), "labeled"),
-        "anomalies": analytics.detect_anomalies_job(spark, data_dir),
-        "region_clusters": analytics.regimes_of(spark, data_dir)[0],
-        "risk_map": analytics.build_risk_map_job(spark, data_dir),
-        "global_importance": by_class,
-        "importance_comparison": compared,
-    }
+    with core.shared_feed_version(spark, data_dir):
+        by_class, compared = reports.forest_importance_tables(spark, data_dir)
+        return {
+            "catalog": publish(core.catalog_of(spark, data_dir), "catalog"),
+            "panel": core.build_panel_job(spark, data_dir),
+            "labeled": publish(core.labeled_of(spark, data_dir), "labeled"),
+            "anomalies": analytics.detect_anomalies_job(spark, data_dir),
+            "region_clusters": analytics.regimes_of(spark, data_dir)[0],
+            "risk_map": analytics.build_risk_map_job(spark, data_dir),
+            "global_importance": by_class,
+            "importance_comparison": compared,
+        }
 
 
 def export_csv(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
